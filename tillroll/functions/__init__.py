@@ -2,6 +2,8 @@
 
 from tillroll.functions.lines import (
     amount,
+    as_instant,
+    as_wall_clock,
     date_of,
     is_cancellation,
     is_valid_sale,
@@ -14,6 +16,8 @@ from tillroll.functions.lines import (
 
 __all__ = [
     "amount",
+    "as_instant",
+    "as_wall_clock",
     "date_of",
     "is_cancellation",
     "is_valid_sale",

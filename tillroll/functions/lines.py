@@ -78,3 +78,20 @@ def month_index(c: str | Column = "invoice_timestamp") -> Column:
     """12 × year + month: differences count calendar month boundaries."""
     d = _col(c).cast("date")
     return F.year(d) * 12 + F.month(d)
+
+
+_EPOCH = "1970-01-01 00:00:00"
+
+
+def as_instant(c: str | Column) -> Column:
+    """A wall-clock timestamp (no time zone) read as the UTC instant with the same digits.
+
+    Event-time watermarks need instants; this mapping is exact and ignores the session time zone.
+    """
+    micros = F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), _col(c))
+    return F.timestamp_micros(micros)
+
+
+def as_wall_clock(c: str | Column) -> Column:
+    """The inverse of :func:`as_instant`."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(_col(c)), F.lit(_EPOCH).cast("timestamp_ntz"))

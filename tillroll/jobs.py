@@ -12,8 +12,12 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.plans import approx, cohorts, customers, markets, products, quality, trends
-from tillroll.sources.tables import read_retail_lines
+from tillroll.plans import approx, cohorts, customers, markets, products, quality, reports, trends, upserts
+from tillroll.session import job_dir
+from tillroll.sources import exports
+from tillroll.sources.tables import read_extract_rows, read_line_feed, read_retail_lines, table_path
+from tillroll.streaming import exports as stream_exports
+from tillroll.streaming import feed
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -284,3 +288,140 @@ def approx_monetary_quartile_cutoffs(spark: SparkSession, tables_dir: str) -> Da
 
 def approx_heavy_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx.approx_heavy_products(_lines(spark, tables_dir))
+
+
+# Loading exports
+
+
+def _export_folder(spark: SparkSession, tables_dir: str) -> str:
+    return job_dir(spark, "load_monthly_exports", tables_dir)
+
+
+def _load_exports(spark: SparkSession, tables_dir: str) -> str:
+    folder = _export_folder(spark, tables_dir)
+    exports.append_export_rows(read_extract_rows(spark, tables_dir), f"{folder}/lines", f"{folder}/quarantine")
+    return folder
+
+
+def load_monthly_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Validate the export rows, append new good rows to the monthly-partitioned line table, return the table."""
+    folder = _load_exports(spark, tables_dir)
+    return exports.read_loaded_lines(spark, f"{folder}/lines")
+
+
+def quarantine_export_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the exports as load_monthly_exports does and return the quarantined keys with their reason."""
+    folder = _load_exports(spark, tables_dir)
+    return exports.read_quarantine(spark, f"{folder}/quarantine").select("source_file", "line_no", "reason")
+
+
+def extract_file_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return exports.extract_file_report(read_extract_rows(spark, tables_dir))
+
+
+def merge_lines_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish the history plus the validated export rows as one line table, repeats kept."""
+    loaded = exports.loaded_export_rows(read_extract_rows(spark, tables_dir))
+    return reports.merge_lines_history(_lines(spark, tables_dir), loaded, job_dir(spark, "merge_lines_history", tables_dir))
+
+
+def load_exports_as_files_arrive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the export files through validation into the line table; return what is loaded so far."""
+    out = job_dir(spark, "load_exports_as_files_arrive", tables_dir)
+    stream_exports.load_exports_stream(spark, table_path(tables_dir, "extract_rows"), out)
+    return exports.read_loaded_lines(spark, f"{out}/lines")
+
+
+# Writing results
+
+
+def retail_report_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the sixteen report analyses, publish all results together, and return their row counts."""
+    return reports.refresh_reports(_lines(spark, tables_dir), job_dir(spark, "retail_report_refresh", tables_dir))
+
+
+def export_monthly_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.export_monthly_report(_lines(spark, tables_dir), job_dir(spark, "export_monthly_report", tables_dir))
+
+
+def customer_segment_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.export_customer_segments(_lines(spark, tables_dir), job_dir(spark, "customer_segment_export", tables_dir))
+
+
+# Upserts from the feed
+
+
+def upsert_product_master(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return upserts.upsert_product_master(
+        _lines(spark, tables_dir), read_line_feed(spark, tables_dir), job_dir(spark, "upsert_product_master", tables_dir)
+    )
+
+
+def upsert_customer_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return upserts.upsert_customer_totals(
+        _lines(spark, tables_dir), read_line_feed(spark, tables_dir), job_dir(spark, "upsert_customer_totals", tables_dir)
+    )
+
+
+# Streams over the feed
+
+
+def _feed(tables_dir: str) -> str:
+    return table_path(tables_dir, "line_feed")
+
+
+def _ingest(spark: SparkSession, tables_dir: str) -> str:
+    out = job_dir(spark, "ingest_line_feed", tables_dir)
+    feed.ingest_feed(spark, _feed(tables_dir), out)
+    return out
+
+
+def ingest_line_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the feed into the line table once per event; return the ingested events."""
+    return feed.ingested_lines(spark, _ingest(spark, tables_dir))
+
+
+def stream_late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events whose earliest arrival came more than an hour after the invoice time (written by the ingest stream)."""
+    return feed.late_events(spark, _ingest(spark, tables_dir))
+
+
+def stream_duplicate_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events delivered two or more times (tracked by the ingest stream)."""
+    return feed.repeated_deliveries(spark, _ingest(spark, tables_dir))
+
+
+def stream_monthly_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = job_dir(spark, "stream_monthly_revenue", tables_dir)
+    feed.monthly_revenue_stream(spark, _feed(tables_dir), out)
+    return feed.monthly_revenue_result(spark, out)
+
+
+def stream_country_hourly_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = job_dir(spark, "stream_country_hourly_revenue", tables_dir)
+    feed.country_hourly_revenue_stream(spark, _feed(tables_dir), out)
+    return feed.country_hourly_revenue_result(spark, out)
+
+
+def stream_hourly_revenue_with_watermark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = job_dir(spark, "stream_hourly_revenue_with_watermark", tables_dir)
+    feed.hourly_revenue_with_watermark_stream(spark, _feed(tables_dir), out)
+    return feed.hourly_revenue_with_watermark_result(spark, out)
+
+
+def stream_customer_first_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = job_dir(spark, "stream_customer_first_seen", tables_dir)
+    feed.customer_first_seen_stream(spark, _feed(tables_dir), out)
+    return feed.customer_first_seen_result(spark, out)
+
+
+def stream_daily_top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = job_dir(spark, "stream_daily_top_products", tables_dir)
+    feed.daily_product_revenue_stream(spark, _feed(tables_dir), out)
+    return feed.daily_top_products_result(spark, out)
+
+
+def stream_customer_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    out = job_dir(spark, "stream_customer_sessions", tables_dir)
+    feed.customer_slots_stream(spark, _feed(tables_dir), out)
+    return feed.customer_sessions_result(spark, out)
