@@ -23,11 +23,14 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", app_name="tillroll-tests", shuffle_partitions=8)
+    # Tests run on one machine and must not see state of earlier runs, so a
+    # fresh local folder stands in for the cluster's shared checkpoint folder.
+    shared = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    session = build_session(
+        "local[4]", app_name="tillroll-tests", shuffle_partitions=8, extra_conf={"spark.checkpoint.dir": shared}
+    )
     session.sparkContext.setLogLevel("ERROR")
-    if not session.sparkContext.getCheckpointDir() and not session.conf.get("spark.checkpoint.dir", None):
-        # Tests run on one machine, so a fresh local folder stands in for the shared one.
-        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    session.sparkContext.setCheckpointDir(shared)
     yield session
 
 

@@ -393,13 +393,13 @@ def stream_duplicate_deliveries(spark: SparkSession, tables_dir: str) -> DataFra
 
 def stream_monthly_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = job_dir(spark, "stream_monthly_revenue", tables_dir)
-    feed.monthly_revenue_stream(spark, _feed(tables_dir), out)
+    feed.monthly_revenue_stream(spark, _ingest(spark, tables_dir), out)
     return feed.monthly_revenue_result(spark, out)
 
 
 def stream_country_hourly_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = job_dir(spark, "stream_country_hourly_revenue", tables_dir)
-    feed.country_hourly_revenue_stream(spark, _feed(tables_dir), out)
+    feed.country_hourly_revenue_stream(spark, _ingest(spark, tables_dir), out)
     return feed.country_hourly_revenue_result(spark, out)
 
 
@@ -411,17 +411,17 @@ def stream_hourly_revenue_with_watermark(spark: SparkSession, tables_dir: str) -
 
 def stream_customer_first_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = job_dir(spark, "stream_customer_first_seen", tables_dir)
-    feed.customer_first_seen_stream(spark, _feed(tables_dir), out)
+    feed.customer_first_seen_stream(spark, _ingest(spark, tables_dir), out)
     return feed.customer_first_seen_result(spark, out)
 
 
 def stream_daily_top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = job_dir(spark, "stream_daily_top_products", tables_dir)
-    feed.daily_product_revenue_stream(spark, _feed(tables_dir), out)
+    feed.daily_product_revenue_stream(spark, _ingest(spark, tables_dir), out)
     return feed.daily_top_products_result(spark, out)
 
 
 def stream_customer_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = job_dir(spark, "stream_customer_sessions", tables_dir)
-    feed.customer_slots_stream(spark, _feed(tables_dir), out)
+    feed.customer_slots_stream(spark, _ingest(spark, tables_dir), out)
     return feed.customer_sessions_result(spark, out)

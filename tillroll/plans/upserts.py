@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 from tillroll.functions import amount, date_of, money
 from tillroll.operators import latest_per_key
 from tillroll.plans.common import valid_sales
+from tillroll.schema import LINE_COLUMNS
 from tillroll.sources import snapshots
 
 MASTER_SCHEMA = T.StructType(
@@ -33,8 +34,9 @@ def _newest_per_code(lines: DataFrame) -> DataFrame:
 
 
 def distinct_events(feed: DataFrame) -> DataFrame:
-    """One row per event_id; redeliveries carry identical line values."""
-    return feed.dropDuplicates(["event_id"])
+    """One row per event_id: its earliest delivery (ties broken by the line values, NULL first)."""
+    order = [F.col("ingest_time").asc()] + [F.col(c).asc_nulls_first() for c in LINE_COLUMNS]
+    return latest_per_key(feed, ["event_id"], order)
 
 
 def upsert_product_master(history: DataFrame, feed: DataFrame, base: str) -> DataFrame:

@@ -65,6 +65,12 @@ def shared_dir(spark: SparkSession) -> str:
     return base.rstrip("/")
 
 
+# Version of the stored state layout. A stream checkpoint only restarts the
+# same stateful plan, so any change to a job's stateful operators or written
+# tables bumps this and the job starts over in a new folder.
+STATE_LAYOUT = 3
+
+
 def job_dir(spark: SparkSession, job: str, source: str) -> str:
     """Folder of one job's outputs and state for one input folder.
 
@@ -72,4 +78,4 @@ def job_dir(spark: SparkSession, job: str, source: str) -> str:
     restart over the same input finds its own checkpoint again.
     """
     digest = hashlib.sha1(source.rstrip("/").encode("utf-8")).hexdigest()[:12]
-    return f"{shared_dir(spark)}/tillroll/{job}/{digest}"
+    return f"{shared_dir(spark)}/tillroll/layout{STATE_LAYOUT}/{job}/{digest}"
