@@ -311,18 +311,24 @@ def customer_segment_export(tx: DataFrame, as_of: _dt.date | str | None = None)
 
 
 def customers_in_several_countries(tx: DataFrame) -> DataFrame:
-    """Customers whose valid sales name at least two distinct countries."""
-    # Distinct (customer, country, invoice) first: the distinct counts below then expand far fewer rows.
-    base = valid_sales(tx).select("customer_id", "country", "invoice").distinct()
-    return (
-        base.groupBy("customer_id")
-        .agg(
-            F.count_distinct("country").alias("countries"),
-            F.array_sort(F.collect_set("country")).alias("country_list"),
-            F.count_distinct("invoice").alias("total_orders"),
-        )
+    """Customers whose valid sales name at least two distinct countries.
+
+    Countries come from distinct (customer, country) pairs, whose count per
+    customer is bounded by the number of countries; orders come from a plain
+    distinct count. Two map-side-combined aggregates and a join of their small
+    results avoid expanding every line once per distinct aggregate.
+    """
+    valid = valid_sales(tx)
+    countries = (
+        valid.filter(F.col("country").isNotNull())
+        .select("customer_id", "country")
+        .distinct()
+        .groupBy("customer_id")
+        .agg(F.count(F.lit(1)).alias("countries"), F.array_sort(F.collect_list("country")).alias("country_list"))
         .filter(F.col("countries") >= 2)
     )
+    orders = valid.groupBy("customer_id").agg(F.count_distinct("invoice").alias("total_orders"))
+    return countries.join(orders, "customer_id").select("customer_id", "countries", "country_list", "total_orders")
 
 
 def customer_lifetime_summary(tx: DataFrame) -> DataFrame:

@@ -14,6 +14,10 @@ import posixpath
 from pyspark.sql import SparkSession
 
 RECOMMENDED_CONF = {
+    # Broadcast only what adaptive execution has measured at run time; the
+    # static planner's estimates come from compressed file sizes and can be far too small.
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "32MB",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
