@@ -80,6 +80,10 @@ def retained_high_value_customers(spark: SparkSession, tables_dir: str) -> DataF
     return customers.retained_high_value_customers(_lines(spark, tables_dir))
 
 
+def customer_revenue_deciles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return customers.customer_revenue_deciles(_lines(spark, tables_dir))
+
+
 def customers_in_several_countries(spark: SparkSession, tables_dir: str) -> DataFrame:
     return customers.customers_in_several_countries(_lines(spark, tables_dir))
 

@@ -377,3 +377,34 @@ def customer_purchase_gaps(tx: DataFrame) -> DataFrame:
             "max_gap_days",
         )
     )
+
+
+def customer_revenue_deciles(tx: DataFrame, buckets: int = 10) -> DataFrame:
+    """Revenue concentration: customers ranked by revenue into equal-count buckets (1 = top spenders).
+
+    Per bucket: customers, revenue (sum of the customers' rounded revenue),
+    its share of all revenue and the cumulative share from the top bucket
+    down, both rounded half away from zero to 2 decimals. Customers with
+    NULL revenue rank last; ties go by customer_id.
+    """
+    ranked = exact_ntile(
+        customer_totals(tx),
+        buckets,
+        [F.col("total_revenue").desc_nulls_last(), F.col("customer_id").asc()],
+        "decile",
+    )
+    per_bucket = ranked.groupBy("decile").agg(
+        F.count(F.lit(1)).alias("customers"), F.sum("total_revenue").alias("__rev")
+    )
+    # At most `buckets` rows: the unpartitioned windows below run on a handful of rows.
+    everything = Window.partitionBy()
+    running = Window.orderBy("decile").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return per_bucket.select(
+        "decile",
+        "customers",
+        money("__rev").alias("revenue"),
+        rounded_ratio(F.col("__rev"), F.sum("__rev").over(everything), 2, scale_by=100).alias("revenue_share_pct"),
+        rounded_ratio(F.sum("__rev").over(running), F.sum("__rev").over(everything), 2, scale_by=100).alias(
+            "cumulative_share_pct"
+        ),
+    ).orderBy("decile")
