@@ -119,6 +119,14 @@ def new_vs_returning_revenue_by_month(spark: SparkSession, tables_dir: str) -> D
     return cohorts.new_vs_returning_revenue_by_month(_lines(spark, tables_dir))
 
 
+def country_cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cohorts.country_cohort_retention(_lines(spark, tables_dir))
+
+
+def customer_reactivation_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cohorts.customer_reactivation_by_month(_lines(spark, tables_dir))
+
+
 def first_basket_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cohorts.first_basket_products(_lines(spark, tables_dir))
 
@@ -252,6 +260,10 @@ def returns_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
     return products.returns_by_product(_lines(spark, tables_dir))
 
 
+def product_return_rate_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return products.product_return_rate_by_country(_lines(spark, tables_dir))
+
+
 def product_monthly_price_range(spark: SparkSession, tables_dir: str) -> DataFrame:
     return products.product_monthly_price_range(_lines(spark, tables_dir))
 
