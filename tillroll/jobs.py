@@ -150,6 +150,10 @@ def next_month_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trends.next_month_revenue(_lines(spark, tables_dir))
 
 
+def revenue_seasonality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trends.revenue_seasonality(_lines(spark, tables_dir))
+
+
 def customer_month_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trends.customer_month_revenue(_lines(spark, tables_dir))
 

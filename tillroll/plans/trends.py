@@ -53,6 +53,37 @@ def next_month_revenue(tx: DataFrame) -> DataFrame:
     )
 
 
+def revenue_seasonality(tx: DataFrame) -> DataFrame:
+    """Seasonal profile: each calendar month's mean monthly revenue against the mean month.
+
+    Built on the monthly series (one rounded revenue per year and month with a
+    valid sale), so a calendar month seen in several years averages those
+    years, and a month without sales is absent rather than zero.
+    seasonal_index is 100 × (this calendar month's mean) / (the mean over every
+    month of the series), to 1 decimal; above 100 is a strong month. Means skip
+    NULL revenues; a NULL or zero overall mean gives a NULL index.
+    """
+    # The lines collapse to one row per month before anything else is computed.
+    months = monthly_revenue(tx)
+    per_calendar_month = months.groupBy(F.substring("year_month", 6, 2).cast("int").alias("calendar_month")).agg(
+        F.count(F.lit(1)).alias("months_observed"),
+        F.sum("total_revenue").alias("__sum"),
+        F.count("total_revenue").alias("__n"),
+    )
+    # At most twelve rows, so the unpartitioned window is bounded by the calendar;
+    # the overall totals come from the same single scan of the lines.
+    everything = Window.partitionBy()
+    all_sum = F.sum("__sum").over(everything)
+    all_n = F.sum("__n").over(everything)
+    return per_calendar_month.select(
+        "calendar_month",
+        "months_observed",
+        money("__sum").alias("total_revenue"),
+        rounded_ratio("__sum", "__n", 2).alias("avg_monthly_revenue"),
+        rounded_ratio(F.col("__sum") * all_n, all_sum * F.col("__n"), 1, scale_by=100).alias("seasonal_index"),
+    ).orderBy("calendar_month")
+
+
 def customer_month_revenue(tx: DataFrame) -> DataFrame:
     """Rounded revenue per customer, country and month."""
     return (
