@@ -185,6 +185,10 @@ def top_countries(spark: SparkSession, tables_dir: str) -> DataFrame:
     return markets.top_countries(_lines(spark, tables_dir))
 
 
+def country_order_value_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return markets.country_order_value_ranking(_lines(spark, tables_dir))
+
+
 def country_revenue_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return markets.country_revenue_mix(_lines(spark, tables_dir))
 
