@@ -44,3 +44,16 @@ def test_valid_sale_filter_reaches_the_scan(spark, sf0001):
 def test_quartiles_use_no_single_partition_window(spark, sf0001):
     text = plan(jobs.customer_revenue_quartiles(spark, sf0001))
     assert "ntile" not in text.lower()
+
+
+def test_seasonal_profile_scans_the_lines_once(spark, sf0001):
+    text = plan(jobs.revenue_seasonality(spark, sf0001))
+    assert text.count("FileScan parquet") == 1
+    assert "isnotnull(customer_id" in text and "(quantity" in text
+
+
+def test_country_rankings_read_only_the_columns_they_use(spark, sf0001):
+    text = plan(jobs.country_order_value_ranking(spark, sf0001))
+    assert text.count("FileScan parquet") == 1
+    schema = text.split("ReadSchema:")[1].split("\n")[0]
+    assert "description" not in schema and "stockcode" not in schema
