@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.plans import approx, cohorts, customers, markets, products, quality, reports, trends, upserts
 from tillroll.session import job_dir
-from tillroll.sources import exports
+from tillroll.sources import exports, extracts
 from tillroll.sources.tables import read_extract_rows, read_line_feed, read_retail_lines, table_path
 from tillroll.streaming import exports as stream_exports
 from tillroll.streaming import feed
@@ -327,6 +327,11 @@ def _load_exports(spark: SparkSession, tables_dir: str) -> str:
     return folder
 
 
+def load_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored history read through the extract loader: renamed, cast and merged, duplicates kept."""
+    return extracts.load_transactions(spark, [table_path(tables_dir, "retail_lines")], "parquet")
+
+
 def load_monthly_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validate the export rows, append new good rows to the monthly-partitioned line table, return the table."""
     folder = _load_exports(spark, tables_dir)
