@@ -126,6 +126,10 @@ def load_transactions(
 
     format is 'parquet' or 'csv' (CSV files carry a header row and are read as
     text, so no inference pass runs over the data). Duplicates are kept.
+
+    A path may be a folder holding all of one period's files: each path is one
+    scan, split across tasks by file and row group, so pass one folder per
+    period rather than thousands of single files.
     """
     paths = list(paths)
     if not paths:
