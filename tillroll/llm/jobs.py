@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import html_text, line_dedup, packing, prefix_bpe, simhash, token_files, vector_links, warc
+from tillroll.llm import html_text, line_dedup, packing, prefix_bpe, simhash, token_files, toxicity, vector_links, warc
 from tillroll.llm.word_cache import tokenizer_path
 from tillroll.session import shared_dir
 
@@ -100,3 +100,13 @@ def first_seen_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """SimHash fingerprint of every document and the group of near duplicates it belongs to."""
     return simhash.near_duplicate_groups(_table(spark, tables_dir, "documents"), shingle_words=4, max_distance=4)
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity score of every document. A third of the ids, by checksum, is never learned from."""
+    docs, labels = _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
+    model = toxicity.ToxicityModel.fit(docs, labels.where(~held_out))
+    return model.score(docs.select("doc_id", "text"), "score").select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")
+    )
