@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import html_text, line_dedup, packing, prefix_bpe, simhash, token_files, toxicity, vector_links, warc
+from tillroll.llm import html_text, line_dedup, line_quality, packing, prefix_bpe, simhash, token_files, toxicity, vector_links, warc
 from tillroll.llm.word_cache import tokenizer_path
 from tillroll.session import shared_dir
 
@@ -110,3 +110,12 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return model.score(docs.select("doc_id", "text"), "score").select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")
     )
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality counts of every document and whether it is kept."""
+    docs = _table(spark, tables_dir, "documents")
+    field = line_quality.train_line_field(docs, _table(spark, tables_dir, "labels"))
+    return line_quality.judge_documents(docs.select("doc_id", "text"), field).select(
+        "doc_id", *line_quality.COUNTS, "base_failed", "kept", "content_share"
+    )
