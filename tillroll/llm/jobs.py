@@ -21,6 +21,7 @@ from tillroll.session import shared_dir
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    shared_dir(spark)  # the operators' checkpoints need one
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 

@@ -110,14 +110,14 @@ class LineField:
     def decode(self, features: np.ndarray) -> np.ndarray:
         """The most likely labels of a document's lines (Viterbi)."""
         (stay0, to1), (to0, stay1) = self.moves.tolist()
-        best0, best1, back = 0.0, 0.0, []
-        for score in (features @ self.weights).tolist():
+        first, *others = (features @ self.weights).tolist()
+        best0, best1, back = 0.0, first, []
+        for score in others:
             back.append((best1 + to0 > best0 + stay0, best1 + stay1 > best0 + to1))
             best0, best1 = max(best0 + stay0, best1 + to0), max(best0 + to1, best1 + stay1) + score
-        label, out = int(best1 > best0), np.zeros(len(back), np.int64)
+        out = np.full(len(features), best1 > best0, np.int64)
         for i in range(len(back) - 1, -1, -1):
-            out[i] = label
-            label = int(back[i][label])
+            out[i] = back[i][out[i + 1]]
         return out
 
     @classmethod
