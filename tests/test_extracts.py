@@ -107,3 +107,32 @@ def test_missing_columns_are_named(spark):
         f.write("Invoice,StockCode\n1,P1\n")
     with pytest.raises(ValueError, match="quantity"):
         load_transactions(spark, [path], format="csv")
+
+
+HEADER = "Invoice,StockCode,Description,Quantity,InvoiceDate,Price,Customer ID,Country\n"
+
+
+@pytest.mark.parametrize(
+    "row",
+    [
+        "I1,P1,mug,1,12/1/2009 7:45",  # ends early
+        "I1,P1,mug,12.7,12/1/2009 7:45,2.5,c1,UK",
+        "I1,P1,mug,1,12/1/2009 7:45,1.23456,c1,UK",
+    ],
+)
+def test_values_that_would_be_lost_raise(spark, tmp_path, row):
+    (tmp_path / "extract.csv").write_text(HEADER + "I0,P1,mug,1,12/1/2009 7:45,2.5,c1,UK\n" + row + "\n")
+    with pytest.raises(Exception, match="Malformed|MALFORMED|unreadable"):
+        load_transactions(spark, [str(tmp_path / "extract.csv")], format="csv").collect()
+
+
+def test_numbers_of_any_type_keep_their_digits(spark, tmp_path):
+    typed = "'I1' invoice, 'P1' stockcode, 'mug' description, timestamp_ntz'2010-01-01 10:00' invoice_timestamp, 'c1' customer_id, 'UK' country"
+    for n, (quantity, price, whole) in enumerate([("12.0D", "0.065D", True), ("12", "float(0.065)", True), ("12.7D", "1D", False), ("1", "1.23456D", False)]):
+        path = str(tmp_path / str(n))
+        spark.sql(f"select {typed}, {quantity} quantity, {price} price_numeric").write.parquet(path)
+        if whole:
+            assert str(load_transactions(spark, [path]).first()["price_numeric"]) == "0.065"
+        else:
+            with pytest.raises(Exception, match="unreadable"):
+                load_transactions(spark, [path]).collect()

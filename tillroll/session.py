@@ -49,23 +49,19 @@ def build_session(
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The folder every executor can reach, as the cluster names it in spark.checkpoint.dir.
+    """The folder every executor can reach: spark.checkpoint.dir, or else the warehouse folder.
 
-    Jobs keep their written tables, stream checkpoints and snapshots below it.
-    Raises if the session names no such folder: a machine-local fallback would
-    break as soon as the job runs on more than one node.
+    Jobs keep their written tables, stream checkpoints and snapshots below it. If
+    the session has no checkpoint folder yet, this one becomes it.
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        current = spark.sparkContext.getCheckpointDir()
-        if current:
-            # setCheckpointDir puts a per-application subfolder below the named one.
-            base = posixpath.dirname(current.rstrip("/"))
-    if not base:
-        raise RuntimeError(
-            "No shared folder: set spark.checkpoint.dir (or call setCheckpointDir) "
-            "to a folder that all executors can read and write."
-        )
+    current = spark.sparkContext.getCheckpointDir()
+    if not base and current:
+        # setCheckpointDir puts a per-application subfolder below the named one.
+        base = posixpath.dirname(current.rstrip("/"))
+    base = base or spark.conf.get("spark.sql.warehouse.dir")
+    if not current:
+        spark.sparkContext.setCheckpointDir(base)
     return base.rstrip("/")
 
 

@@ -75,10 +75,11 @@ def _timestamp(c: Column, dtype: T.DataType) -> Column:
 
 
 def _number(c: Column, dtype: T.DataType, target: str, what: str) -> Column:
-    if isinstance(dtype, T.NumericType):
-        return c.cast(target)
-    raw = _text(c)
-    return _strict(raw.try_cast(target), raw, what)
+    """The number in its target type; one that would lose digits there counts as unreadable."""
+    raw = c if isinstance(dtype, T.NumericType) else _text(c)
+    exact = "decimal(30,6)" if isinstance(dtype, T.FloatType) else "decimal(30,10)"  # single precision has 7 digits
+    value = raw.try_cast(target)
+    return _strict(F.when(value == raw.try_cast(exact), value), raw, what)
 
 
 def _customer(c: Column, dtype: T.DataType) -> Column:
@@ -125,7 +126,8 @@ def load_transactions(
     """Read the extracts at `paths` (one per period), map them to the line schema and merge them.
 
     format is 'parquet' or 'csv' (CSV files carry a header row and are read as
-    text, so no inference pass runs over the data). Duplicates are kept.
+    text, so no inference pass runs over the data). Duplicates are kept. A CSV line
+    with missing or extra fields raises, as does a number that the schema can't hold exactly.
 
     A path may be a folder holding all of one period's files: each path is one
     scan, split across tasks by file and row group, so pass one folder per
@@ -139,7 +141,7 @@ def load_transactions(
     frames = []
     for path in paths:
         if format == "csv":
-            raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+            raw = spark.read.options(header=True, inferSchema=False, mode="FAILFAST", columnPruning=False).csv(path)
         else:
             raw = spark.read.parquet(path)
         frames.append(to_lines(raw, columns))
