@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import uuid
 
@@ -10,7 +11,7 @@ import numpy as np
 
 from tillroll.llm.html_text import extract_main_text, main_text
 from tillroll.llm.vector_links import similar_vectors
-from tillroll.llm.warc import read_warc, write_warc
+from tillroll.llm.warc import read_warc, record, write_warc
 from tillroll.session import shared_dir
 
 BODY = "<p>The first &amp; longest paragraph, with commas, tells\n most of   the story.</p><p>A second one, also long, goes on<br>and on &eacute;.</p>"
@@ -48,6 +49,14 @@ def test_archives_return_every_payload(spark):
     assert read_warc(spark, folder, payload=False).where("record_type = 'revisit'").count() == 2
 
 
+def test_archives_of_other_programs_are_read(spark, tmp_path):
+    plain = b"".join(record(f"urn:x:{i}", "u" * 3_000, b"text %d" % i, None, "2020-01-01T00:00:00Z") for i in range(3))
+    (tmp_path / "a.warc").write_bytes(plain)
+    (tmp_path / "b.warc.gz").write_bytes(gzip.compress(plain))
+    found = read_warc(spark, str(tmp_path)).where("record_id <> 'urn:x:1'").collect()
+    assert sorted(bytes(r["payload"]) for r in found) == [b"text 0", b"text 0", b"text 2", b"text 2"]
+
+
 def test_vector_links_equal_brute_force(spark):
     rng = np.random.default_rng(3)
     base = rng.normal(size=(700, 24))

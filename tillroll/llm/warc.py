@@ -2,8 +2,9 @@
 
 Reading plans a partition for each stretch of a file. Equality filters on header
 columns are pushed down: a record's headers are parsed first, and the payload of
-a record that is not wanted is skipped without being read. Writing lists the
-finished files in a manifest, so what failed attempts leave behind is never read.
+a record that is not wanted is skipped without being unpacked. Records are gzip
+members with their packed length in front, so a reader can skip them. Writing lists
+the finished files in a manifest, so what failed attempts leave behind is never read.
 
 The filters need spark.sql.python.filterPushdown.enabled, which `read_warc` sets.
 Paths may be local or of any file system that Arrow opens (s3://, hdfs://, gs://).
@@ -13,10 +14,13 @@ from __future__ import annotations
 
 import base64
 import datetime as dt
+import gzip
 import hashlib
 import io
 import json
+import struct
 import uuid
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -59,6 +63,19 @@ def record(record_id: str, uri: str, payload: bytes, refers_to: str | None, date
     return "\r\n".join(lines).encode() + b"\r\n\r\n" + http + payload + b"\r\n\r\n"
 
 
+#: A gzip header with the extra field `sl`: the member's length, packed and unpacked.
+MEMBER = struct.Struct("<4sIHH2sHII")
+MAGIC = b"\x1f\x8b\x08\x04"
+
+
+def pack_member(data: bytes) -> bytes:
+    deflate = zlib.compressobj(6, zlib.DEFLATED, -zlib.MAX_WBITS)
+    packed = deflate.compress(data) + deflate.flush()
+    size = len(data) & 0xFFFFFFFF
+    head = MEMBER.pack(MAGIC, 0, 0xFF00, 12, b"sl", 8, MEMBER.size + len(packed) + 8 & 0xFFFFFFFF, size)
+    return head + packed + struct.pack("<II", zlib.crc32(data), size)
+
+
 def read_headers(file: io.BufferedReader) -> dict[str, str] | None:
     """The headers up to the next empty line, names in lower case; None at the file's end."""
     line = file.readline()
@@ -88,16 +105,16 @@ class WarcWriter(DataSourceArrowWriter):
 
     def write(self, iterator: Iterator[pa.RecordBatch]) -> Written:
         fs, folder = open_folder(self.path)
-        name, at, splits = f"part-{uuid.uuid4().hex}.warc", 0, [0]
+        name, at, splits = f"part-{uuid.uuid4().hex}.warc.gz", 0, [0]
         date = dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
         fs.create_dir(folder, recursive=True)
-        with fs.open_output_stream(f"{folder}/{name}", buffer_size=1 << 20) as out:
+        with fs.open_output_stream(f"{folder}/{name}", compression=None, buffer_size=1 << 20) as out:
             for batch in iterator:
                 columns = [batch.column(c).to_pylist() for c in ("record_id", "target_uri", "payload", "refers_to")]
                 for record_id, uri, payload, refers_to in zip(*columns, strict=True):
                     if at - splits[-1] >= SPLIT_BYTES:
                         splits.append(at)
-                    at += out.write(record(record_id or f"urn:uuid:{uuid.uuid4()}", uri or "", payload or b"", refers_to, date))
+                    at += out.write(pack_member(record(record_id or f"urn:uuid:{uuid.uuid4()}", uri or "", payload or b"", refers_to, date)))
         return Written({name: [*splits, at]} if at else {})
 
     def commit(self, messages: list[Written | None]) -> None:
@@ -134,7 +151,7 @@ class WarcReader(DataSourceReader):
         fs, folder = open_folder(self.path)
         if fs.get_file_info(f"{folder}/{MANIFEST}").type == pafs.FileType.NotFound:  # another program's archives
             found = fs.get_file_info(pafs.FileSelector(folder))
-            files = {f.base_name: [0, f.size] for f in found if f.base_name.endswith(".warc")}
+            files = {f.base_name: [0, f.size] for f in found if f.base_name.endswith((".warc", ".warc.gz"))}
         else:
             with fs.open_input_stream(f"{folder}/{MANIFEST}") as file:
                 files = json.loads(file.read())
@@ -156,20 +173,45 @@ class WarcReader(DataSourceReader):
     def _records(self, partition: Stretch) -> Iterator[dict]:
         fs, folder = open_folder(self.path)
         with fs.open_input_file(f"{folder}/{partition.file}") as raw:
-            file = io.BufferedReader(raw, 1 << 16)
-            file.seek(partition.start)
-            while file.tell() < partition.end and (headers := read_headers(file)) is not None:
-                end = file.tell() + int(headers["content-length"])
-                row = {column: headers.get(name) for name, column in HEADERS.items()}
-                for name in ("record_id", "refers_to"):
-                    row[name] = row[name] and row[name].strip("<>")
-                row["payload_digest"] = row["payload_digest"] and row["payload_digest"].removeprefix("sha1:")
-                if all(row[name] in values for name, values in self.wanted):
-                    http = read_headers(file) if headers.get("content-type", "").startswith("application/http") else {}
-                    length = int(http.get("content-length", end - file.tell()))
-                    stored = row["record_type"] != "revisit"
-                    yield row | {"payload_bytes": length, "payload": file.read(end - file.tell()) if self.with_payload and stored else None}
-                file.seek(end)
+            file, at = io.BufferedReader(raw, 1 << 16), partition.start
+            first = MEMBER.unpack(file.read(MEMBER.size).ljust(MEMBER.size))
+            if first[0] == MAGIC and first[4] == b"sl":
+                while at < partition.end:
+                    file.seek(at)
+                    size = MEMBER.unpack(file.read(MEMBER.size))[6]
+                    start = zlib.decompressobj(-zlib.MAX_WBITS).decompress(file.read(min(size - MEMBER.size, 1 << 10)))
+                    row = self._record(io.BytesIO(start), False) if start.count(b"\r\n\r\n") > 1 else None
+                    if row is None or row and self.with_payload:  # long headers, or a payload is wanted
+                        file.seek(at + MEMBER.size)
+                        row = self._record(io.BytesIO(zlib.decompressobj(-zlib.MAX_WBITS).decompress(file.read(size - MEMBER.size))), self.with_payload)
+                    if row:
+                        yield row
+                    at += size
+                return
+            file.seek(at)
+            if partition.file.endswith(".gz"):  # another program's: its records can't be skipped
+                file = io.BufferedReader(gzip.GzipFile(fileobj=file))
+            while (file.tell() < partition.end or partition.file.endswith(".gz")) and (row := self._record(file, self.with_payload)) is not None:
+                if row:
+                    yield row
+
+    def _record(self, file: io.BufferedIOBase, with_payload: bool) -> dict | None:
+        """The next record; empty if it is not wanted, None at the file's end."""
+        headers = read_headers(file)
+        if headers is None:
+            return None
+        end = file.tell() + int(headers["content-length"])
+        row = {column: headers.get(name) for name, column in HEADERS.items()}
+        for name in ("record_id", "refers_to"):
+            row[name] = row[name] and row[name].strip("<>")
+        row["payload_digest"] = row["payload_digest"] and row["payload_digest"].removeprefix("sha1:")
+        wanted = all(row[name] in values for name, values in self.wanted)
+        if wanted:
+            http = read_headers(file) if headers.get("content-type", "").startswith("application/http") else {}
+            row["payload_bytes"] = int(http.get("content-length", end - file.tell()))
+            row["payload"] = file.read(end - file.tell()) if with_payload and row["record_type"] != "revisit" else None
+        file.seek(end)
+        return row if wanted else {}
 
 
 class WarcSource(DataSource):
