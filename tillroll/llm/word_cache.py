@@ -16,7 +16,7 @@ SPACE = "\t-\r \x85\xa0  -     　"
 #: reaches over the end of a word, so these parts encode independently.
 SPACED_WORDS = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 WORDS = re.compile(f"[^{SPACE}]+")
-CACHED_WORDS = 400_000  # per worker; then the cache starts anew
+CACHED_WORDS = 1_000_000  # per worker; then the cache starts anew
 PIECE_CHARS = 1 << 20
 
 
