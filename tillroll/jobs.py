@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.plans import approx, cohorts, customers, markets, products, quality, reports, trends, upserts
 from tillroll.session import job_dir
-from tillroll.sources import exports, extracts
+from tillroll.sources import exports, extracts, report_files
 from tillroll.sources.tables import read_extract_rows, read_line_feed, read_retail_lines, table_path
 from tillroll.streaming import exports as stream_exports
 from tillroll.streaming import feed
@@ -369,6 +369,12 @@ def retail_report_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.refresh_reports(_lines(spark, tables_dir), job_dir(spark, "retail_report_refresh", tables_dir))
 
 
+def export_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly revenue per country as CSV with one folder per country, read back from the files."""
+    report = trends.country_monthly_revenue(_lines(spark, tables_dir))
+    return report_files.export_report(report, job_dir(spark, "export_report", tables_dir), "csv", ["country"])
+
+
 def export_monthly_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.export_monthly_report(_lines(spark, tables_dir), job_dir(spark, "export_monthly_report", tables_dir))
 

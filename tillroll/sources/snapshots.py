@@ -43,6 +43,14 @@ def latest_version(spark: SparkSession, base: str) -> str | None:
     return row["v"] if row else None
 
 
+def newest_table(spark: SparkSession, base: str, name: str) -> DataFrame:
+    """The table `name` of the newest published version under `base`, for readers of reports."""
+    version = latest_version(spark, base)
+    if version is None:
+        raise FileNotFoundError(f"nothing is published under {base}")
+    return spark.read.parquet(f"{version}/{name}")
+
+
 def read_table(spark: SparkSession, version_dir: str, name: str, schema) -> DataFrame:
     """One table of a version, with its declared schema."""
     return spark.read.schema(schema).parquet(f"{version_dir}/{name}")
