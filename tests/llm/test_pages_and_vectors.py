@@ -57,13 +57,8 @@ def test_archives_of_other_programs_are_read(spark, tmp_path):
     assert sorted(bytes(r["payload"]) for r in found) == [b"text 0", b"text 0", b"text 2", b"text 2"]
 
 
-def test_vector_links_equal_brute_force(spark):
-    rng = np.random.default_rng(3)
-    base = rng.normal(size=(700, 24))
-    near = [base[i % 40] + rng.normal(size=24) * rng.choice([0.02, 0.15, 0.3]) for i in range(300)]
-    vectors = [v.tolist() for v in (*base, *near)] + [base[0].tolist()] * 30
-    odd = [None, [], [0.0] * 24, [float("nan")] * 24, [None] + [1.0] * 23]
-    rows = [(i, v) for i, v in enumerate([*vectors, *odd])]
+def brute_force_links(vectors: list[list[float]]) -> list[tuple[int, int, int]]:
+    """Position, number of links and smallest linked position of each vector."""
     x = np.array(vectors)
     x /= np.sqrt((x**2).sum(1))[:, None]
     linked = x @ x.T >= 0.95
@@ -72,9 +67,28 @@ def test_vector_links_equal_brute_force(spark):
     while True:
         new = np.array([group[row].min() for row in linked])
         if (new == group).all():
-            break
+            return [(i, int(linked[i].sum()) - 1, int(group[i])) for i in range(len(x))]
         group = new
-    expected = [(i, int(linked[i].sum()) - 1, int(group[i])) for i in range(len(x))] + [(len(x) + i, 0, len(x) + i) for i in range(len(odd))]
+
+
+def test_vector_links_equal_brute_force(spark):
+    rng = np.random.default_rng(3)
+    base = rng.normal(size=(700, 24))
+    near = [base[i % 40] + rng.normal(size=24) * rng.choice([0.02, 0.15, 0.3]) for i in range(300)]
+    vectors = [v.tolist() for v in (*base, *near)] + [base[0].tolist()] * 30
+    odd = [None, [], [0.0] * 24, [float("nan")] * 24, [None] + [1.0] * 23]
+    rows = [(i, v) for i, v in enumerate([*vectors, *odd])]
+    expected = brute_force_links(vectors) + [(len(vectors) + i, 0, len(vectors) + i) for i in range(len(odd))]
     table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
     assert sorted(map(tuple, similar_vectors(table).collect())) == expected
     assert similar_vectors(table.limit(0)).count() == 0
+
+
+def test_vector_links_are_found_along_the_directions_that_separate_lists(spark):
+    rng = np.random.default_rng(5)
+    x = np.zeros((600, 200))
+    x[:, :3] = rng.normal(size=(600, 3))
+    x += rng.normal(size=x.shape) * 0.002
+    x = np.vstack([x, x[:20]])  # copies count at both ends of a link
+    found = similar_vectors(spark.createDataFrame(list(enumerate(x.tolist())), "vec_id long, embedding array<double>"))
+    assert sorted(map(tuple, found.collect())) == brute_force_links(x.tolist())

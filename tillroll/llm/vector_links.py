@@ -5,12 +5,12 @@ k-means. Each keeps its residual (vector minus list centre) as one byte per
 subspace, and the length of the error this coding makes.
 
 A search looks up distances to coded vectors in small tables and checks what is
-left with exact cosines in double precision. Two vectors with cosine c lie
-sqrt(2 - 2c) apart, and a coded vector is dropped only if it is farther than that
-plus its own coding error. Lists are searched if their border is near enough. How
-near is measured on the sample: every vector is turned by the angle in question,
-20 times at random, and the farthest border that this crosses counts, plus a
-quarter. So a link is missed less often than once in 20 * TRAIN_SAMPLE times.
+left with exact cosines in double precision. Nothing is lost on the way: two
+vectors with cosine c lie sqrt(2 - 2c) apart, and a coded vector is dropped only if
+it is farther than that plus its own coding error. If the two are in different
+lists, the border between these lies within half that distance of at least one of
+them. So each vector searches the lists whose border is that near, and a link that
+only one end finds counts for both.
 """
 
 from __future__ import annotations
@@ -59,23 +59,6 @@ def unit_vectors(values: pd.Series, dims: int) -> np.ndarray:
     return out / np.sqrt((out**2).sum(1, keepdims=True))
 
 
-def crossed_border(x: np.ndarray, centres: np.ndarray, least_cosine: float, turns: int = 20, seed: int = 7) -> float:
-    """How far the border of another list may be that a vector at `least_cosine` from one of `x` lies beyond."""
-    rng, reach, farthest = np.random.default_rng(seed), float(np.sqrt(2 - 2 * least_cosine)), 0.0
-    for some in (x[i : i + 4_096] for i in range(0, len(x), 4_096)):
-        own = nearest(some, centres)
-        for _ in range(turns):
-            aside = rng.normal(size=some.shape)
-            aside -= (aside * some).sum(1, keepdims=True) * some
-            aside /= np.maximum(np.sqrt((aside**2).sum(1, keepdims=True)), SLACK)
-            other = nearest(least_cosine * some + np.sqrt(1 - least_cosine**2) * aside, centres)
-            moved = np.flatnonzero(other != own)
-            between = centres[other[moved]] - centres[own[moved]]
-            border = ((centres[other[moved]] ** 2).sum(1) - (centres[own[moved]] ** 2).sum(1)) / 2 - (some[moved] * between).sum(1)
-            farthest = max(farthest, float((border / np.sqrt((between**2).sum(1))).max(initial=0)))
-    return min(reach, 1.25 * farthest) if x.shape[1] > 8 else reach  # in few dimensions most directions count
-
-
 @dataclass
 class Quantiser:
     """Centres of the inverted lists and, for each subspace, of the residuals."""
@@ -83,15 +66,13 @@ class Quantiser:
     centres: np.ndarray
     codebooks: list[np.ndarray]
     bounds: np.ndarray
-    margin: float  # lists with a border this near are searched
 
     @classmethod
-    def fit(cls, x: np.ndarray, lists: int, least_cosine: float) -> Quantiser:
+    def fit(cls, x: np.ndarray, lists: int) -> Quantiser:
         centres = k_means(x, lists)
-        margin = crossed_border(x, centres, least_cosine)
         residuals = x - centres[nearest(x, centres)]
         bounds = np.linspace(0, x.shape[1], min(SUBSPACES, x.shape[1]) + 1).astype(int)
-        return cls(centres, [k_means(residuals[:, a:b], 256) for a, b in zip(bounds, bounds[1:], strict=False)], bounds, margin)
+        return cls(centres, [k_means(residuals[:, a:b], 256) for a, b in zip(bounds, bounds[1:], strict=False)], bounds)
 
     def parts(self, residuals: np.ndarray) -> list[np.ndarray]:
         return [residuals[:, a:b] for a, b in zip(self.bounds, self.bounds[1:], strict=False)]
@@ -104,12 +85,12 @@ class Quantiser:
         error = sum(((p - book[c]) ** 2).sum(1) for p, book, c in zip(parts, self.codebooks, codes.T, strict=True))
         return own, codes.astype(np.uint8), np.sqrt(error)
 
-    def probes(self, x: np.ndarray, own: np.ndarray) -> np.ndarray:
-        """[row, list]: whether the list is searched for neighbours of the row."""
+    def probes(self, x: np.ndarray, own: np.ndarray, reach: float) -> np.ndarray:
+        """[row, list]: whether the list's border lies within half of `reach`, as it does for one of any two rows that near."""
         squared = (self.centres**2).sum(1) - 2 * x @ self.centres.T
         gaps = np.sqrt(np.maximum(((self.centres[:, None] - self.centres[None]) ** 2).sum(2), 0)) if len(self.centres) <= 512 else None
         between = gaps[own] if gaps is not None else np.stack([np.sqrt(((self.centres - self.centres[o]) ** 2).sum(1)) for o in own])
-        return squared - squared[np.arange(len(x)), own][:, None] <= 2 * (self.margin + SLACK) * between + SLACK
+        return squared - squared[np.arange(len(x)), own][:, None] <= 2 * (reach / 2 + SLACK) * between + SLACK
 
     def distances(self, x: np.ndarray, list_no: int, codes: np.ndarray) -> np.ndarray:
         """[row, coded vector]: distances from the rows to vectors of one list, by table lookup."""
@@ -128,6 +109,8 @@ def compare_unit(rows: pd.DataFrame, quantiser: Quantiser, least_cosine: float)
     x = np.frombuffer(b"".join(rows["vector"]), "<f8").reshape(len(rows), -1)
     codes = np.frombuffer(b"".join(rows["codes"]), np.uint8).reshape(len(rows), -1)
     error, copies, query = rows["error"].to_numpy(), rows["copies"].to_numpy(), rows["query"].to_numpy()
+    own, searched = rows["own"].to_numpy(), np.zeros((len(rows), -(-len(quantiser.centres) // 8)), np.uint8)
+    searched[~query] = np.frombuffer(b"".join(rows["searched"][~query]), np.uint8).reshape(-1, searched.shape[1])
     for cell, where in rows.groupby("cell").indices.items():
         members, queries = where[~query[where]], where[query[where]]
         if not len(members):
@@ -140,6 +123,9 @@ def compare_unit(rows: pd.DataFrame, quantiser: Quantiser, least_cosine: float)
                 linked = (at[a] != at[b]) & (np.einsum("ij,ij->i", x[a], x[b]) >= least_cosine)
                 a, b = a[linked], b[linked]
                 np.add.at(links, at[a], copies[b])
+                # What b finds by its own search is counted there.
+                unseen = searched[b, own[a] >> 3] & (128 >> (own[a] & 7)) == 0
+                np.add.at(links, at[b[unseen]], copies[a[unseen]])
                 root = merge_links(root, at[a], at[b])
     some = np.flatnonzero((links > 0) | (root != np.arange(len(nodes))))
     return pd.DataFrame({"node": nodes[some], "links": links[some], "least": nodes[root[some]]})
@@ -170,22 +156,23 @@ def similar_vectors(vectors: DataFrame, least_cosine: float = 0.95, id_col: str
     if not total:
         return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
     sample = copies.orderBy(F.xxhash64("v"), "node").limit(TRAIN_SAMPLE).select("v").toPandas()["v"]
-    quantiser = Quantiser.fit(unit_vectors(sample, dims), min(MAX_LISTS, max(1, round(total**0.5))), least_cosine)
+    quantiser = Quantiser.fit(unit_vectors(sample, dims), min(MAX_LISTS, max(1, round(total**0.5))))
     shared = vectors.sparkSession.sparkContext.broadcast(quantiser)
+    reach = float(np.sqrt(2 - 2 * least_cosine))
 
     def encode(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in (p.iloc[i : i + 4_096] for p in parts for i in range(0, len(p), 4_096)):
             x = unit_vectors(part["v"], dims)
             own, codes, error = shared.value.encode(x)
-            wanted = shared.value.probes(x, own)
+            wanted = shared.value.probes(x, own, reach)
             yield pd.DataFrame({
                 "node": part["node"].to_numpy(), "copies": part["copies"].to_numpy(), "own": own, "error": error,
                 "codes": [c.tobytes() for c in codes], "vector": [v.tobytes() for v in x],
-                "probes": [np.flatnonzero(w) for w in wanted],
+                "probes": [np.flatnonzero(w) for w in wanted], "searched": [w.tobytes() for w in np.packbits(wanted, 1)],
             })
 
     coded = copies.select("v", "node", "copies").mapInPandas(
-        encode, "node long, copies long, own long, error double, codes binary, vector binary, probes array<long>"
+        encode, "node long, copies long, own long, error double, codes binary, vector binary, probes array<long>, searched binary"
     ).checkpoint()
     # One row per list: at most MAX_LISTS.
     held = dict(coded.groupBy("own").count().toPandas().itertuples(index=False))
@@ -200,12 +187,12 @@ def similar_vectors(vectors: DataFrame, least_cosine: float = 0.95, id_col: str
         )
     )
     # Every block of members of a list meets every block of the vectors that search it.
-    body = ["node", "copies", "error", "codes", "vector"]
+    body = ["node", "copies", "own", "error", "codes", "vector"]
     members = coded.withColumn("list", F.col("own")).join(sizes, "list").select(
-        "list", F.expr("pmod(xxhash64(node), mb)").alias("m"), F.explode(F.expr("sequence(0L, qb - 1)")).alias("q"), F.lit(False).alias("query"), *body
+        "list", F.expr("pmod(xxhash64(node), mb)").alias("m"), F.explode(F.expr("sequence(0L, qb - 1)")).alias("q"), F.lit(False).alias("query"), "searched", *body
     )
     queries = coded.withColumn("list", F.explode("probes")).join(sizes, "list").select(
-        "list", F.explode(F.expr("sequence(0L, mb - 1)")).alias("m"), F.expr("pmod(xxhash64(node), qb)").alias("q"), F.lit(True).alias("query"), *body
+        "list", F.explode(F.expr("sequence(0L, mb - 1)")).alias("m"), F.expr("pmod(xxhash64(node), qb)").alias("q"), F.lit(True).alias("query"), F.lit(None).cast("binary").alias("searched"), *body
     )
     compared = (
         members.unionByName(queries)
