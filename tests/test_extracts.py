@@ -11,7 +11,8 @@ from decimal import Decimal
 
 import pytest
 
-from tillroll.schema import LINE_SCHEMA
+from tillroll import jobs
+from tillroll.schema import EXTRACT_SCHEMA, LINE_SCHEMA
 from tillroll.sources.extracts import load_transactions
 
 D = Decimal
@@ -136,3 +137,22 @@ def test_numbers_of_any_type_keep_their_digits(spark, tmp_path):
         else:
             with pytest.raises(Exception, match="unreadable"):
                 load_transactions(spark, [path]).collect()
+
+
+def test_history_is_merged_with_the_text_of_valid_export_rows(spark, tmp_path):
+    stored = ("1", "P1", "mug", 2, dt.datetime(2011, 12, 1, 7, 45), D("1.500"), "9", "France")
+    spark.createDataFrame([stored, stored], LINE_SCHEMA).write.parquet(str(tmp_path / "retail_lines.parquet"))
+    sold = ("2", "P1", " mug ", "3", "12/13/2011 7:05", "0.065", "9.0", " France")
+    delivered = [
+        ("a.csv", 2, *sold), ("a.csv", 2, *sold),  # the file came twice
+        ("a.csv", 3, *sold),
+        ("a.csv", 4, "3", "P1", "", "-1", "1/2/2012 17:30", "2.0", "", "France"),
+        ("a.csv", 5, "4", "P1", "mug", "1O", "1/2/2012 17:30", "2.0", "", "France"),
+        ("a.csv", 6, "Invoice", "StockCode", "Description", "Quantity", "InvoiceDate", "Price", "Customer ID", "Country"),
+    ]
+    spark.createDataFrame(delivered, EXTRACT_SCHEMA).write.parquet(str(tmp_path / "extract_rows.parquet"))
+    new = ("2", "P1", "mug", 3, dt.datetime(2011, 12, 13, 7, 5), D("0.065"), "9", "France")
+    returned = ("3", "P1", None, -1, dt.datetime(2012, 1, 2, 17, 30), D("2.000"), None, "France")
+    found = jobs.load_transactions(spark, str(tmp_path))
+    assert found.schema == LINE_SCHEMA
+    assert rows(found) == sorted([stored, stored, new, new, returned], key=repr)

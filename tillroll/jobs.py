@@ -328,8 +328,10 @@ def _load_exports(spark: SparkSession, tables_dir: str) -> str:
 
 
 def load_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The stored history read through the extract loader: renamed, cast and merged, duplicates kept."""
-    return extracts.load_transactions(spark, [table_path(tables_dir, "retail_lines")], "parquet")
+    """The stored history and the text of the valid export rows: renamed, cast and merged by the extract loader, duplicates kept."""
+    history = extracts.load_transactions(spark, [table_path(tables_dir, "retail_lines")], "parquet")
+    delivered = exports.valid_export_text(read_extract_rows(spark, tables_dir))
+    return extracts.merge_lines([history, extracts.to_lines(delivered, exports.RENAMED)])
 
 
 def load_monthly_exports(spark: SparkSession, tables_dir: str) -> DataFrame:

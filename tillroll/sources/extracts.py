@@ -18,6 +18,7 @@ quarantine is the export loader's job (`tillroll.sources.exports`).
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -117,6 +118,12 @@ def to_lines(df: DataFrame, columns: Mapping[str, str] | None = None) -> DataFra
     )
 
 
+def merge_lines(frames: Iterable[DataFrame]) -> DataFrame:
+    """All rows of the mapped extracts in the line schema, duplicates kept."""
+    merged = reduce(DataFrame.unionByName, frames)
+    return merged.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in LINE_SCHEMA.fields])
+
+
 def load_transactions(
     spark: SparkSession,
     paths: Iterable[str],
@@ -145,7 +152,4 @@ def load_transactions(
         else:
             raw = spark.read.parquet(path)
         frames.append(to_lines(raw, columns))
-    merged = frames[0]
-    for frame in frames[1:]:
-        merged = merged.unionByName(frame)
-    return merged.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in LINE_SCHEMA.fields])
+    return merge_lines(frames)
