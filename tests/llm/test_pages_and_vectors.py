@@ -9,9 +9,10 @@ import uuid
 
 import numpy as np
 
+from tillroll.llm import jobs
 from tillroll.llm.html_text import extract_main_text, main_text
 from tillroll.llm.vector_links import similar_vectors
-from tillroll.llm.warc import read_warc, record, write_warc
+from tillroll.llm.warc import open_folder, read_warc, record, write_warc
 from tillroll.session import shared_dir
 
 BODY = "<p>The first &amp; longest paragraph, with commas, tells\n most of   the story.</p><p>A second one, also long, goes on<br>and on &eacute;.</p>"
@@ -49,6 +50,24 @@ def test_archives_return_every_payload(spark):
     assert read_warc(spark, folder, payload=False).where("record_type = 'revisit'").count() == 2
 
 
+def test_lengths_and_digests_are_those_of_the_payloads_read(spark, tmp_path, monkeypatch):
+    def write_damaged(pages, folder):  # a changed byte and a cut end, made up for the test
+        fs, path = open_folder(folder)
+        fs.create_dir(path)
+        whole = [record(f"urn:page:{i}", f"u{i}", b"text %d" % i, None, "2020-01-01T00:00:00Z") for i in range(3)]
+        with fs.open_output_stream(f"{path}/a.warc") as out:
+            out.write(whole[0] + whole[1].replace(b"text 1", b"test 1") + whole[2].removesuffix(b"t 2\r\n\r\n"))
+
+    spark.createDataFrame([(1, "u1", "same"), (2, "u2", "same")], "page_id long, url string, html string").write.parquet(str(tmp_path / "pages.parquet"))
+    same = base64.b32encode(hashlib.sha1(b"same").digest()).decode()
+    found = jobs.archived_pages(spark, str(tmp_path)).collect()
+    assert sorted(map(tuple, found)) == [(1, 4, same, "revisit", 2, "u1"), (2, 4, same, "response", None, "u2")]
+    monkeypatch.setattr(jobs.warc, "write_warc", write_damaged)
+    found = jobs.archived_pages(spark, str(tmp_path)).select("page_id", "payload_bytes", "payload_digest").collect()
+    read = [b"text 0", b"test 1", b"tex"]
+    assert sorted(map(tuple, found)) == [(i, len(b), base64.b32encode(hashlib.sha1(b).digest()).decode()) for i, b in enumerate(read)]
+
+
 def test_archives_of_other_programs_are_read(spark, tmp_path):
     plain = b"".join(record(f"urn:x:{i}", "u" * 3_000, b"text %d" % i, None, "2020-01-01T00:00:00Z") for i in range(3))
     (tmp_path / "a.warc").write_bytes(plain)

@@ -46,14 +46,21 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Pages written as web archives with repeated payloads stored once, and the records as read back."""
+    """Pages written as web archives with repeated payloads stored once, and the records as read back.
+
+    Length and digest of a response are those of the payload read; a revisit has none, so its headers tell them.
+    """
     folder = f"{shared_dir(spark)}/tillroll/warc_{uuid.uuid4().hex}"
     warc.write_warc(_table(spark, tables_dir, "pages"), folder)
 
     def page(column: str) -> Column:
         return F.regexp_extract(column, r"^urn:page:(-?\d+)$", 1).try_cast("long")
 
-    return warc.read_warc(spark, folder, payload=False).select(
+    responses = warc.read_warc(spark, folder).where("record_type = 'response'").withColumns(
+        {"payload_bytes": F.octet_length("payload").cast("long"), "payload_digest": warc.digest_of(F.col("payload"))}
+    )
+    revisits = warc.read_warc(spark, folder, payload=False).where("record_type = 'revisit'")
+    return responses.unionByName(revisits).select(
         page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
         page("refers_to").alias("refers_to"), F.col("target_uri").alias("url"),
     )

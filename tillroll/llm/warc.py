@@ -260,3 +260,9 @@ def read_warc(spark: SparkSession, folder: str, payload: bool = True) -> DataFra
     spark.dataSource.register(WarcSource)
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
     return spark.read.format("warc").option("payload", str(payload).lower()).load(folder)
+
+
+def digest_of(payload: Column) -> Column:
+    """SHA-1 of the bytes in base 32, as in `payload_digest`: 5 hexadecimal digits are 4 of base 32."""
+    parts = [F.lpad(F.conv(F.substring(F.sha1(payload), i, 5), 16, 32), 4, "0") for i in range(1, 41, 5)]
+    return F.translate(F.concat(*parts), "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
