@@ -15,7 +15,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import html_text, line_dedup, line_quality, packing, prefix_bpe, simhash, token_files, toxicity, vector_links, warc
+from tillroll.llm import (
+    fill_middle, html_text, line_dedup, line_quality, packing, prefix_bpe, repeated_passages, resampling, simhash, token_files,
+    toxicity, vector_links, warc,
+)
 from tillroll.llm.word_cache import tokenizer_path
 from tillroll.session import shared_dir
 
@@ -127,3 +130,26 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return line_quality.judge_documents(docs.select("doc_id", "text"), field).select(
         "doc_id", *line_quality.COUNTS, "base_failed", "kept", "content_share"
     )
+
+
+def benchmark_like_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn for words like those of the benchmark texts, and every document's score."""
+    docs, target = _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark")
+    return resampling.draw_like_target(docs, target, percent=10, least_words=20, buckets=10_000, longest=1, seed=2024)
+
+
+def middles_to_fill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with its middle moved to the end, and restored from that, as checksums."""
+    docs = _table(spark, tables_dir, "documents")
+    restored = fill_middle.original_text(F.col("output"), F.col("form"))
+    return fill_middle.fill_in_middle(docs, seed=7, percent=100, suffix_first_percent=50).select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"), F.sha2(restored, 256).alias("restored_sha256"),
+    )
+
+
+def first_seen_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents without the passages of 100 bytes or more that start earlier in the corpus."""
+    return repeated_passages.drop_repeated_passages(_table(spark, tables_dir, "documents"), least_bytes=100).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
+    )
