@@ -206,6 +206,7 @@ def repeated_spans(docs: DataFrame, least: int, many: int = MANY_STRETCHES) -> D
     earliest = F.col("earlier") == 1
     found = (
         _stretch_rows(docs, least)
+        .repartition("key")  # serves both windows
         .withColumn("earlier", F.rank().over(by_text))
         .withColumn("texts", F.count_if(earliest & ~F.col("known")).over(by_key))
         .withColumn("settled", F.col("known") | ~earliest)
