@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 GRAM = 24  # bytes whose hashes choose the keys
 BLOCK_BYTES = 1 << 20  # text hashed at once
+PACK_BYTES = 40_000  # stretches compared at once, unless a key has more; few enough for ranks of 16 bits
 MANY_STRETCHES = 20_000  # different stretches of one key that a task still compares at once
 LAST_ID = (1 << 63) - 1  # stands for a null id, which counts as the largest
 STEP = 0x5851F42D4C957F2D  # odd, so it has an inverse modulo 2**64
@@ -87,21 +88,25 @@ def stretches(pieces: list[bytes], least: int, gram: int) -> tuple[np.ndarray, .
 
 
 def suffix_ranks(text: np.ndarray) -> np.ndarray:
-    """Rank of every suffix of a byte array that ends with its only 0 or holds 0 as separator."""
-    n, done = len(text), 8
-    order_by = np.ndarray(n, ">u8", text.tobytes() + bytes(7), strides=(1,)).astype(_U)
-    while True:
-        order = np.argsort(order_by)
-        new = np.ones(n, np.int64)
-        new[0] = 0
-        np.not_equal(order_by[order[1:]], order_by[order[:-1]], out=new[1:], casting="unsafe")
-        rank = np.empty(n, np.int64)
-        rank[order] = np.cumsum(new)
-        if done >= n or rank[order[-1]] == n - 1:
-            return rank
-        following = np.zeros(n, np.int64)
-        following[:-done] = rank[done:] + 1
-        order_by, done = (rank.astype(_U) << _U(32)) | following.astype(_U), 2 * done
+    """Rank of every suffix of a byte array that ends with 0 and may hold more as separators.
+
+    Suffixes end with their first separator, and separators count in order. The array has fewer than 2**20 bytes.
+    """
+    n, known, part = len(text), 1, _U(21)
+    ends = np.cumsum(text == 0)
+    rank = np.where(text == 0, ends, ends[-1] + text).astype(_U)
+    place, new = np.arange(n, dtype=_U), np.zeros(n, np.int64)
+    while known < 2 or new.sum() < n - 1:
+        pairs = rank << part
+        pairs[: n - known] |= rank[known:]
+        # Rank, rank of what follows and place in one number: sorting numbers is much faster than sorting places by them.
+        pairs = np.sort(pairs << part | place)
+        order = (pairs & _U((1 << 21) - 1)).astype(np.int64)
+        pairs >>= part
+        np.not_equal(pairs[1:], pairs[:-1], out=new[1:], casting="unsafe")
+        rank[order] = np.cumsum(new) + 1
+        known *= 2
+    return rank.astype(np.int32) - 1
 
 
 def equal_prefixes(text: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
@@ -111,57 +116,76 @@ def equal_prefixes(text: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray
     their prefix may be put together wrongly, but never with others.
     """
     n, rank = len(text), suffix_ranks(text)
-    order = np.empty(n, np.int64)
+    order = np.empty(n, np.int32)
     order[rank] = np.arange(n)
     before = text[order - 1]  # the Burrows-Wheeler transform
     moved = rank[order - 1]  # where the suffix one byte longer lies
-    back = np.empty(n, np.int64)
+    back = np.empty(n, np.int32)
     back[moved] = np.arange(n)
-    # The next and the previous place of the same byte in the transform.
-    follows, precedes = np.full(n, n), np.full(n, -1)
-    same = before[back[1:]] == before[back[:-1]]
+    # The next place of the same byte in the transform.
+    follows = np.full(n, n, np.int32)
+    same = text[order[1:]] == text[order[:-1]]
     follows[back[:-1][same]] = back[1:][same]
-    precedes[back[1:][same]] = back[:-1][same]
     new = np.zeros(n + 1, bool)
     new[[0, n]] = True
-    low, high = np.array([0]), np.array([n - 1])
+    low, high = np.array([0], np.int32), np.array([n - 1], np.int32)
     for length in range(least):
         widths = high - low + 1
-        at = np.arange(widths.sum()) + np.repeat(low - np.cumsum(widths) + widths, widths)
-        inside = (before[at] > 0) | (length == 0)
-        # An interval's first and last place of each byte bound the interval of the string with that byte in front.
-        lows = np.sort(moved[at[inside & (precedes[at] < np.repeat(low, widths))]])
-        highs = np.sort(moved[at[inside & (follows[at] > np.repeat(high, widths))]])
-        fresh = ~new[highs + 1]
-        low, high = lows[fresh], highs[fresh]
-        new[high + 1] = True
-        if not len(low):
+        ends = np.cumsum(widths, dtype=np.int32)
+        at = np.arange(ends[-1], dtype=np.int32) + np.repeat(low - ends + widths, widths)
+        # Where a byte occurs last in an interval, the interval of the string with that byte in front ends.
+        last = at[follows[at] > np.repeat(high, widths)]
+        last = last[before[last] > 0] if length else last
+        high = moved[last]
+        high = high[~new[high + 1]]
+        if not len(high):
             break
+        new[high + 1] = True
+        # It begins at the border before: all borders of shorter common prefixes are known by now.
+        borders = np.flatnonzero(new).astype(np.int32)
+        low = borders[np.searchsorted(borders, high, "right") - 1]
     return order, new[:-1]
 
 
-def _repeated(rows: pd.DataFrame, least: int) -> pd.DataFrame:
-    """Spans of the stretches in `rows` whose windows start earlier in another of them."""
-    rows = rows.sort_values(["doc", "tie", "start"], ignore_index=True)
-    doc = (rows[["doc", "tie"]] != rows[["doc", "tie"]].shift()).any(axis=1).cumsum().to_numpy(np.int64)
-    sizes = rows["bytes"].str.len().to_numpy(np.int64)
+def later_windows(texts: list[bytes], place: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of windows that have an equal with a smaller place: their text, first window and number.
+
+    `place` is that of each text's first window; the others follow it.
+    """
+    sizes = np.array([len(t) for t in texts])
     begins = np.cumsum(sizes + 1) - sizes - 1
     # UTF-8 never uses 255, so 1 can be added to free 0 as separator.
-    text = np.frombuffer(b"\xff".join(rows["bytes"]) + b"\xff", np.uint8) + np.uint8(1)
-    row = np.repeat(np.arange(len(rows)), sizes + 1)
-    inner = np.arange(len(text)) - begins[row]
+    joined = np.frombuffer(b"\xff".join(texts) + b"\xff", np.uint8) + np.uint8(1)
+    row = np.repeat(np.arange(len(texts)), sizes + 1)
+    inner = np.arange(len(joined)) - begins[row]
     latest = np.iinfo(np.int64).max
-    place = np.where(inner <= sizes[row] - least, (doc[row] << 40) + rows["start"].to_numpy(np.int64)[row] + inner, latest)
-    order, new = equal_prefixes(text, least)
-    groups = np.flatnonzero(new)
-    earliest = np.minimum.reduceat(place[order], groups)
-    late = np.zeros(len(text) + 1, bool)
-    late[order] = (place[order] > np.repeat(earliest, np.diff(groups, append=len(text)))) & (place[order] < latest)
-    first = np.flatnonzero(late[:-1] & ~np.concatenate(([False], late[:-2])))
-    last = np.flatnonzero(late[:-1] & ~late[1:])
-    out = rows.loc[row[first], ["doc", "tie"]]
-    start = rows["start"].to_numpy(np.int64)[row[first]] + inner[first]
-    return out.assign(start=start, end=start + last - first + least)
+    at = np.where(inner <= sizes[row] - least, place[row] + inner, latest)
+    order, new = equal_prefixes(joined, least)
+    groups, sorted_at = np.flatnonzero(new), at[order]
+    earliest = np.minimum.reduceat(sorted_at, groups)
+    late = np.zeros(len(joined) + 2, np.int8)
+    late[order + 1] = (sorted_at > np.repeat(earliest, np.diff(groups, append=len(joined)))) & (sorted_at < latest)
+    change = np.diff(late)
+    first, last = np.flatnonzero(change == 1), np.flatnonzero(change == -1)
+    return row[first], inner[first], last - first
+
+
+def _later_spans(rows: pd.DataFrame, least: int) -> pd.DataFrame:
+    """Spans of `rows` whose windows start earlier in a row of the same key. Rows of a key are compared together."""
+    rows = rows.sort_values(["doc", "tie", "start"])
+    doc = (rows[["doc", "tie"]] != rows[["doc", "tie"]].shift()).any(axis=1).cumsum()
+    rows = rows.assign(place=doc * (1 << 40) + rows["start"]).sort_values("key", kind="stable", ignore_index=True)
+    before = rows["bytes"].str.len().cumsum().shift(fill_value=0).to_numpy()
+    new_key = np.flatnonzero(rows["key"] != rows["key"].shift())
+    cuts = new_key[np.flatnonzero(np.diff(before[new_key] // PACK_BYTES, prepend=-1))]
+    place, texts, found = rows["place"].to_numpy(), rows["bytes"].tolist(), []
+    for a, b in zip(cuts, [*cuts[1:], len(rows)], strict=True):
+        row, first, windows = later_windows(texts[a:b], place[a:b], least)
+        found.append((row + a, first, windows))
+    row, first, windows = map(np.concatenate, zip(*found, strict=True))
+    out = rows.loc[row, ["doc", "tie", "start"]]
+    start = out["start"] + first
+    return out.assign(start=start, end=start + windows + least - 1)
 
 
 def _stretch_rows(docs: DataFrame, least: int) -> DataFrame:
@@ -251,7 +275,7 @@ def repeated_spans(docs: DataFrame, least: int, many: int = MANY_STRETCHES) -> D
     def compare(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         def spans(rows: pd.DataFrame) -> pd.DataFrame:
             rows = rows[rows.duplicated("key", keep=False) | (rows["end"] - rows["start"] > least)]
-            return _repeated(rows, least) if len(rows) else rows[columns[1:5]]
+            return _later_spans(rows, least) if len(rows) else rows[columns[1:5]]
 
         waiting, size = [], 0
         for part in parts:
