@@ -5,6 +5,7 @@ from tillroll.functions.lines import (
     as_instant,
     as_wall_clock,
     date_of,
+    exact_ratio,
     is_cancellation,
     is_valid_sale,
     money,
@@ -19,6 +20,7 @@ __all__ = [
     "as_instant",
     "as_wall_clock",
     "date_of",
+    "exact_ratio",
     "is_cancellation",
     "is_valid_sale",
     "money",

@@ -7,6 +7,8 @@ are exact, and rounding is HALF_UP on decimals, i.e. half away from zero.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -64,6 +66,18 @@ def rounded_ratio(
     )
 
 
+def exact_ratio(num: str | Column, den: str | Column, digits: int) -> Column:
+    """Ratio of two whole numbers, rounded half away from zero with whole-number division alone.
+
+    For denominators so large that `rounded_ratio`'s 14 places can't tell a tie from a near miss.
+    Both are non-negative; NULL when the denominator is 0.
+    """
+    den = F.nullif(_col(den).cast("decimal(38,0)"), F.lit(0).cast("decimal(38,0)"))
+    doubled = (_col(num).cast("decimal(38,0)") * F.lit(2 * 10**digits) + den).cast("decimal(38,0)")
+    whole = doubled - doubled % (den * 2)
+    return (F.try_divide(whole, den * 2).cast("decimal(28,0)") * F.lit(Decimal(1).scaleb(-digits))).cast(f"decimal(18,{digits})")
+
+
 def date_of(c: str | Column = "invoice_timestamp") -> Column:
     """Calendar date of a timestamp without time zone."""
     return _col(c).cast("date")

@@ -12,9 +12,12 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.plans import approx, cohorts, customers, markets, products, quality, reports, trends, upserts
+from tillroll.plans import (
+    approx, baskets, cohorts, customers, markets, products, quality, reports, returns, subtotals, traffic, trends, upserts,
+)
 from tillroll.session import job_dir
 from tillroll.sources import exports, extracts, report_files
+from tillroll.sources.snapshots import new_version
 from tillroll.sources.tables import read_extract_rows, read_line_feed, read_retail_lines, table_path
 from tillroll.streaming import exports as stream_exports
 from tillroll.streaming import feed
@@ -276,6 +279,36 @@ def product_monthly_price_range(spark: SparkSession, tables_dir: str) -> DataFra
     return products.product_monthly_price_range(_lines(spark, tables_dir))
 
 
+def product_name_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return products.product_name_history(_lines(spark, tables_dir))
+
+
+# Orders and traffic
+
+
+def cancellations_with_original_sale(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return returns.cancellations_with_original_sale(_lines(spark, tables_dir))
+
+
+def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return baskets.products_bought_together(_lines(spark, tables_dir))
+
+
+def revenue_subtotals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return subtotals.revenue_subtotals(_lines(spark, tables_dir))
+
+
+def peak_shoppers_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return traffic.peak_shoppers_by_day(_lines(spark, tables_dir))
+
+
+def distinct_customers_by_date_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Summarize the lines per day, store that, and estimate the customers of date ranges from it."""
+    folder = f"{new_version(job_dir(spark, 'daily_customers', tables_dir))}/days"
+    traffic.add_day_summaries(_lines(spark, tables_dir), folder)
+    return traffic.distinct_customers_by_date_range(spark, folder)
+
+
 # Quality
 
 
