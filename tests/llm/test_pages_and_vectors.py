@@ -111,3 +111,31 @@ def test_vector_links_are_found_along_the_directions_that_separate_lists(spark):
     x = np.vstack([x, x[:20]])  # copies count at both ends of a link
     found = similar_vectors(spark.createDataFrame(list(enumerate(x.tolist())), "vec_id long, embedding array<double>"))
     assert sorted(map(tuple, found.collect())) == brute_force_links(x.tolist())
+
+
+def test_wrappers_titles_and_broken_markup_keep_the_article():
+    side = "<div class=sidebar>Read this, too.</div>"
+    assert main_text(f"<div class='layout with-sidebar'><article>{BODY}</article>{side}</div>") == STORY
+    assert main_text(f"<form id=page><div>{BODY}</div><input></form>") == STORY
+    assert main_text(f"<body class=comments-open><div>{BODY}</div><div class=comments>{BODY * 5}</div>") == STORY
+    links = "<ul><li><a href=/a>one</a><li><a href=/b>two</a></ul>"
+    assert main_text(f"<article><div class=entry-header><h1>Title</h1></div><div>{BODY}{links}</div></article>") == f"Title\n{STORY}\none\ntwo"
+    for odd in ("<![foo[x]]>", "<![ >", "<![CDATA[x]]>", "<![if !IE]><![endif]>", "<!>"):
+        assert main_text(f"<article>{odd}{BODY}</article>").endswith(STORY)
+
+
+def test_the_score_chooses_among_containers_also_in_articles():
+    teaser = "<div><a href=/next>Another story, about something else</a></div>"
+    assert main_text(f"<article><section>{BODY}</section><section>The end.</section>{teaser}</article>") == f"{STORY}\nThe end."
+    assert main_text(f"<main><div>{BODY}</div><div class=box><b>Other story</b></div></main>") == STORY
+    assert main_text(f"<div class=ad>Buy this long and wordy thing now, or never again.</div><article><p>Short.</article>") == "Short."
+
+
+def test_extraction_of_odd_tables(spark):
+    pages = spark.createDataFrame([(1, f"<div>{BODY}</div>", 7), (1, f"<div>{BODY}</div>", 7), (2, None, None)], "page_id long, text string, html int")
+    found = extract_main_text(pages, html_col="text")
+    assert found.columns == pages.columns
+    assert sorted(map(str, found.collect())) == sorted(map(str, spark.createDataFrame([(1, STORY, 7), (1, STORY, 7), (2, "", None)], pages.schema).collect()))
+    assert extract_main_text(pages.limit(0), html_col="text").count() == 0
+    long = "word, " * 300_000
+    assert main_text(f"<div><p>{long}</p></div>") == " ".join(long.split())

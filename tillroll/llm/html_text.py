@@ -4,13 +4,18 @@ Every paragraph has points for its length and its commas. It passes them to its
 parent, half of them to the grandparent and a third to the one above, each less
 the share of text that lies in links. The container with the most points holds
 the article; its siblings are kept if they score well themselves or are
-paragraphs of running text.
+paragraphs of running text. Inside an `article` element, the parts around that
+container belong to it too, up to the element's border, unless they are mostly links.
+
+Names such as "sidebar" mark what surrounds an article, but wrappers of whole pages
+carry them too ("with-sidebar"): what holds most of the page's text is never left out for its name.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterator
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -25,14 +30,16 @@ BLOCKS = frozenset(
 )
 #: Elements whose text is never part of an article.
 DROPPED = frozenset(
-    "aside button canvas dialog footer form head iframe input menu nav noscript object option script select style svg template textarea title".split()
+    "aside button canvas dialog footer head iframe input menu nav noscript object option script select style svg template textarea title".split()
 )
 #: Words in class and id names that mark what surrounds an article.
 SURROUNDINGS = frozenset(
-    "ad ads adsense advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer gdpr header "
-    "login masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo promoted promotion related replies reply "
-    "respond share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
+    "ad ads adsense advert advertisement adverts banner breadcrumb breadcrumbs consent cookie cookies footer gdpr header "
+    "login masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo promoted promotion related "
+    "share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+#: The same for readers' comments, which can be longer than the article.
+COMMENTS = frozenset("comment comments disqus replies reply respond".split())
 PARAGRAPHS = frozenset("p pre td blockquote dd li".split())
 #: A start tag of these kinds ends an open element of its group...
 GROUPS = {"li": "li", "dt": "dd", "dd": "dd", "option": "option", "tr": "tr", "td": "td", "th": "td"}
@@ -45,10 +52,10 @@ NAME_WORDS = re.compile(r"[a-z]+")
 
 
 class Node:
-    __slots__ = ("tag", "parent", "children", "dropped", "article", "open", "points", "chars", "linked", "commas")
+    __slots__ = ("tag", "parent", "children", "dropped", "marked", "article", "open", "points", "chars", "linked", "commas")
 
     def __init__(self, tag: str, parent: Node | None, dropped: bool = False):
-        self.tag, self.parent, self.dropped, self.children = tag, parent, dropped, []
+        self.tag, self.parent, self.dropped, self.children, self.marked = tag, parent, dropped, [], False
         self.article = tag in ("article", "main") or parent is not None and parent.article
         self.open: dict[str, Node] = parent.open if parent is not None else {}  # what a later start tag can end, by group
         if tag in CONTAINERS:
@@ -72,7 +79,9 @@ class TreeBuilder(HTMLParser):
             self._close(self.at.open["p"])
         if GROUPS.get(tag) in self.at.open:
             self._close(self.at.open[GROUPS[tag]])
-        node = Node(tag, self.at, self.at.dropped or self._surrounds(tag, attrs))
+        node = Node(tag, self.at, self.at.dropped or tag in DROPPED)
+        if not node.dropped:
+            self._mark(node, attrs)
         self.at.children.append(node)
         self.nodes.append(node)
         if tag not in VOID:
@@ -98,15 +107,37 @@ class TreeBuilder(HTMLParser):
             self.depth[self.at.tag] -= 1
             self.at = self.at.parent
 
-    def _surrounds(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
-        if tag in DROPPED:
-            return True
-        if tag == "header":  # an article's own header holds its title
-            return not self.at.article
-        if tag in ("html", "body", "article", "main"):
-            return False
-        names = " ".join(v for k, v in attrs if k in ("class", "id", "role") and v).lower()
-        return any(k == "hidden" for k, _ in attrs) or not SURROUNDINGS.isdisjoint(NAME_WORDS.findall(names))
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """`<![...` is no HTML; browsers skip it like a comment."""
+        return self.parse_bogus_comment(i, report)
+
+    def _mark(self, node: Node, attrs: list[tuple[str, str | None]]) -> None:
+        """Tell by tag and names whether an element surrounds an article."""
+        names = set(NAME_WORDS.findall(" ".join(v for k, v in attrs if k in ("class", "id", "role") and v).lower()))
+        if node.tag in ("html", "body"):
+            return
+        if not COMMENTS.isdisjoint(names) or any(k == "hidden" for k, _ in attrs):
+            node.dropped = node.tag != "main"
+        elif node.tag not in ("article", "main"):
+            found = SURROUNDINGS & names | ({"header"} if node.tag == "header" else set())
+            # An article's own header holds its title.
+            node.marked = node.tag == "form" or bool(found - {"header"} if node.article else found)
+
+
+def _drop_marked(nodes: list[Node]) -> None:
+    """Drop the marked elements, but for those that hold over half of the page's text, and that in paragraphs or an article."""
+    if any(n.marked for n in nodes):
+        written = set()
+        for node in reversed(nodes):
+            if node.tag in ("p", "article", "main") or id(node) in written:
+                written |= {id(node), id(node.parent)}
+            node.chars += sum(len(c.strip()) for c in node.children if isinstance(c, str))
+            if node.parent is not None and not node.dropped:
+                node.parent.chars += node.chars
+        most = nodes[0].chars / 2
+        for node in nodes:
+            node.dropped = node.dropped or node.parent is not None and node.parent.dropped or node.marked and (node.chars <= most or id(node) not in written)
+            node.chars = 0
 
 
 def _measure(nodes: list[Node]) -> None:
@@ -116,7 +147,7 @@ def _measure(nodes: list[Node]) -> None:
             if isinstance(child, str):
                 node.chars += len(child.strip())
                 node.commas += child.count(",") + child.count("，") + child.count("、")
-            else:
+            elif not child.dropped:
                 node.chars, node.linked, node.commas = node.chars + child.chars, node.linked + child.linked, node.commas + child.commas
         if node.tag == "a":
             node.linked = node.chars
@@ -134,7 +165,7 @@ def _blocks(node: Node) -> list[str]:
         item = stack.pop()
         if isinstance(item, str):
             parts.append(item)
-        elif not item.dropped and not (item.tag in ("ul", "ol", "table", "div") and item.linked > 0.5 * item.chars > 0):
+        elif not item.dropped and (item.article or item.tag not in ("ul", "ol", "table", "div") or item.linked <= 0.5 * item.chars):
             edge = ["\0"] if item.tag in BLOCKS else [" "] if item.tag == "br" else []
             stack += [*edge, *reversed(item.children), *edge]
     return [text for block in "".join(parts).split("\0") if (text := " ".join(block.split()))]
@@ -148,6 +179,7 @@ def main_text(html: str | None) -> str:
     builder = TreeBuilder()
     builder.feed((html or "").replace("\0", " "))
     builder.close()
+    _drop_marked(builder.nodes)
     nodes = [n for n in builder.nodes if not n.dropped]
     _measure(nodes)
     for node in nodes:
@@ -160,27 +192,47 @@ def main_text(html: str | None) -> str:
                 above = above.parent
     density = {id(n): n.linked / n.chars if n.chars else 0 for n in nodes}
     best = max(nodes, key=lambda n: n.points * (1 - density[id(n)]))
-    whole = best
-    while whole is not None and whole.tag not in ("article", "main"):
-        whole = whole.parent
-    if whole is not None:  # the page says itself where its article begins and ends
-        return "\n".join(_blocks(whole))
-    if best.parent is None or best.points == 0:
+    if best.points == 0:
         return "\n".join(_blocks(best))
+    kept = {id(best)}
     least = max(5, 0.2 * best.points)
-    kept = [
-        n for n in best.parent.children
-        if isinstance(n, Node) and not n.dropped
-        and (n is best or n.points * (1 - density[id(n)]) >= least or n.tag in ("p", "h1", "h2", "h3") and density[id(n)] < 0.25)
-    ]
-    return "\n".join(text for node in kept for text in _blocks(node))
+    inside = any(n.tag == "article" for n in _upwards(best))
+    top = best
+    while top.parent is not None and (top.tag != "article" if inside else top is best):
+        for n in top.parent.children:
+            if isinstance(n, Node) and not n.dropped:
+                share = density[id(n)]
+                if inside and share <= 0.5 or n.points * (1 - share) >= least or n.tag in ("p", "h1", "h2", "h3") and share < 0.25:
+                    kept.add(id(n))
+        kept.add(id(top))
+        top = top.parent
+    if top is best:
+        return "\n".join(_blocks(best))
+    for n in _upwards(best):  # what was not kept around the best container goes
+        for other in n.parent.children if n is not top and n.parent is not None else ():
+            if isinstance(other, Node) and id(other) not in kept:
+                other.dropped = True
+        if n is top:
+            break
+    return "\n".join(_blocks(top))
+
+
+def _upwards(node: Node | None) -> Iterator[Node]:
+    while node is not None:
+        yield node
+        node = node.parent
 
 
 def extract_main_text(pages: DataFrame, html_col: str = "html") -> DataFrame:
-    """`pages` with its `html_col` replaced by `text`, the main text of each page."""
+    """`pages` with its `html_col` replaced by `text`, the main text of each page.
+
+    A null page has an empty text. A `text` column that `pages` already has is replaced,
+    other columns stay, and repeated rows are each extracted.
+    """
 
     @F.pandas_udf("string")
     def of_pages(pages: pd.Series) -> pd.Series:
         return pages.map(main_text)
 
-    return pages.withColumn("text", of_pages(F.col(html_col))).drop(html_col)
+    found = pages.withColumn("text", of_pages(F.col(html_col)))
+    return found if html_col == "text" else found.drop(html_col)
