@@ -13,11 +13,11 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.plans import (
-    approx, baskets, cohorts, customers, markets, products, quality, reports, returns, subtotals, traffic, trends, upserts,
+    approx, baskets, cohorts, customers, forecasts, markets, products, quality, reports, returns, subtotals, traffic, trends, upserts,
 )
 from tillroll.session import job_dir
 from tillroll.sources import exports, extracts, report_files
-from tillroll.sources.snapshots import new_version
+from tillroll.sources.snapshots import commit, new_version
 from tillroll.sources.tables import read_extract_rows, read_line_feed, read_retail_lines, table_path
 from tillroll.streaming import exports as stream_exports
 from tillroll.streaming import feed
@@ -54,6 +54,10 @@ def rfm_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
     return customers.rfm_segments(_lines(spark, tables_dir))
 
 
+def segment_migration(spark: SparkSession, tables_dir: str, earlier_date: str = "2010-12-31") -> DataFrame:
+    return customers.segment_migration(_lines(spark, tables_dir), earlier_date)
+
+
 def rfm_segment_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return customers.rfm_segment_summary(_lines(spark, tables_dir))
 
@@ -309,6 +313,32 @@ def distinct_customers_by_date_range(spark: SparkSession, tables_dir: str) -> Da
     return traffic.distinct_customers_by_date_range(spark, folder)
 
 
+# Forecasts
+
+
+def _publish(df: DataFrame, folder: str, name: str) -> None:
+    """Write `df` as the newest version of the table `name` below `folder`."""
+    version = new_version(folder)
+    df.write.parquet(f"{version}/{name}")
+    commit(df.sparkSession, version)
+
+
+def product_demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish what each product should sell in the next 28 days; return how the forecast did on the latest 28."""
+    lines = _lines(spark, tables_dir)
+    _publish(forecasts.next_demand(lines), job_dir(spark, "product_demand_forecast", tables_dir), "next_demand")
+    return forecasts.product_demand_forecast(lines)
+
+
+def repurchase_score(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish every customer's score as of the latest date; return the scores of 90 days before and who has bought since."""
+    lines = _lines(spark, tables_dir)
+    last = forecasts.latest_date(lines)
+    if last is not None:
+        _publish(forecasts.purchase_scores(lines, last), job_dir(spark, "repurchase_score", tables_dir), "customer_scores")
+    return forecasts.repurchase_score(lines)
+
+
 # Quality
 
 

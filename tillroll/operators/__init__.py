@@ -5,13 +5,14 @@ an unbounded result into one task or the driver.
 """
 
 from tillroll.operators.grouping import attach_group_aggregates
-from tillroll.operators.quantiles import exact_ntile
+from tillroll.operators.quantiles import exact_ntile, exact_ntiles
 from tillroll.operators.ranking import latest_per_key, top_k_per_group
 from tillroll.operators.series import previous_row, rolling_mean
 
 __all__ = [
     "attach_group_aggregates",
     "exact_ntile",
+    "exact_ntiles",
     "latest_per_key",
     "previous_row",
     "rolling_mean",

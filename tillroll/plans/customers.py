@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions import amount, date_of, is_cancellation, is_valid_sale, money, month_index, rounded_ratio
-from tillroll.operators import attach_group_aggregates, exact_ntile
+from tillroll.operators import attach_group_aggregates, exact_ntile, exact_ntiles
 from tillroll.plans.common import valid_sales
 
 
@@ -130,10 +130,7 @@ def rfm_scores(tx: DataFrame, as_of: _dt.date | str | None = None) -> DataFrame:
         .alias("average_order_value"),
         F.expr("recency div nullif(frequency - 1, 0)").cast("int").alias("avg_days_btw_purchase"),
     )
-    cid = F.col("customer_id").asc()
-    m = exact_ntile(m, 4, [F.col("recency").desc(), cid], "r_score")
-    m = exact_ntile(m, 4, [F.col("frequency").asc(), cid], "f_score")
-    m = exact_ntile(m, 4, [F.col("monetary").asc_nulls_last(), cid], "m_score")
+    m = exact_ntiles(m, 4, {"r_score": -F.col("recency"), "f_score": F.col("frequency"), "m_score": F.col("monetary")}, "customer_id")
     return m.select(
         "customer_id",
         "recency",
@@ -167,6 +164,24 @@ def rfm_segments(tx: DataFrame, as_of: _dt.date | str | None = None) -> DataFram
     return _with_segment(rfm_scores(tx, as_of)).select("customer_id", "r_score", "f_score", "m_score", "segment")
 
 
+def segment_migration(tx: DataFrame, earlier_date: _dt.date | str = "2010-12-31") -> DataFrame:
+    """Customers by their RFM segment at an earlier date ('New' if they had not bought yet) and now.
+
+    The earlier segments are those that the lines up to that date would have given.
+    """
+    day = earlier_date if isinstance(earlier_date, _dt.date) else _dt.date.fromisoformat(str(earlier_date))
+    then = rfm_segments(tx.where(date_of() <= F.lit(day))).select("customer_id", F.col("segment").alias("earlier_segment"))
+    now = rfm_segments(tx).select("customer_id", F.col("segment").alias("current_segment"))
+    moves = (
+        now.join(then, "customer_id", "left")
+        .groupBy(F.coalesce("earlier_segment", F.lit("New")).alias("earlier_segment"), "current_segment")
+        .agg(F.count("*").alias("customers"))
+    )
+    # At most 30 rows.
+    everyone = F.sum("customers").over(Window.partitionBy("earlier_segment"))
+    return moves.withColumn("pct_of_earlier", rounded_ratio(F.col("customers"), everyone, 2, scale_by=100))
+
+
 def rfm_segment_summary(tx: DataFrame, as_of: _dt.date | str | None = None) -> DataFrame:
     """Size, mean order value and mean day ratio of each RFM segment.
 
