@@ -15,7 +15,7 @@ import tiktoken
 import xxhash
 from tokenizers import Tokenizer
 
-from tillroll.llm import line_quality, prefix_bpe, token_files
+from tillroll.llm import line_quality, prefix_bpe, token_files, word_cache
 from tillroll.llm.line_dedup import dedupe_lines
 from tillroll.llm.packing import pack_documents
 from tillroll.llm.simhash import drop_near_duplicates, near_duplicate_groups
@@ -208,3 +208,16 @@ def test_empty_tables_give_empty_results(spark, docs):
     path = tokenizer_path("word_bpe_49k.json", os.environ["TOKENIZER_DIR"])
     for result in (dedupe_lines(none), near_duplicate_groups(none), drop_near_duplicates(none), pack_documents(none, path, 1)):
         assert result.count() == 0
+
+
+def test_words_of_long_and_odd_texts_encode_as_in_their_text(monkeypatch):
+    """Blanks outside ASCII, marks between letters, contractions, and texts longer than a batch."""
+    monkeypatch.setattr(word_cache, "BATCH_CHARS", 400)
+    parts = ["a", "B ", "\xa0", "  ", "\n", "é", "日本", "'s", "\x1c", "12", ". ", ".b", "?!", "\x85", "\t", "é"]
+    texts = ["".join(rng.choice(parts) for _ in range(rng.randrange(60))) for _ in range(300)]
+    texts += [None, "", "".join(rng.choice(parts) for _ in range(9_000)), "x" * 3_000, "word. " * 900]
+    for name in ("word_bpe_49k.json", "byte_bpe_50k.json"):
+        library = Tokenizer.from_file(tokenizer_path(name))
+        library.encode_special_tokens = True
+        for text, ids in zip(texts, word_cache.library_encoder(tokenizer_path(name)).ids(texts), strict=True):
+            assert np.frombuffer(ids, "<u4").tolist() == library.encode(text or "", add_special_tokens=False).ids

@@ -14,6 +14,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int) -
     """
     known = labels.where(F.col(label).isin(0, 1) & F.col("doc_id").isNotNull()).groupBy("doc_id").agg(F.max(label).alias("label"))
     share = min(1.0, rows / max(1, known.count()))
-    chosen = known.where(F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1_000_000)) < int(share * 1_000_000))
+    hashed = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit("sample")), 1)  # from 0 to 2**63 - 1
+    chosen = known.where(hashed <= min((1 << 63) - 1, int(share * (1 << 63))))
     # The chosen labels are few at any size of the corpus.
     return docs.select("doc_id", "text").where("text is not null").join(F.broadcast(chosen), "doc_id").select("text", "label")

@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 from tillroll.llm.labels import labelled_sample
 
 TRAIN_ROWS = 8_000  # labelled documents that the field is trained on, about
-TRAIN_LINES = 64  # longer documents are cut into chains of so many lines for training
+TRAIN_LINES = 1_000  # of a text; this bounds what the driver collects
+CHAIN_LINES = 64  # longer documents are cut into chains of so many lines for training
 BLANKS = " \t\n\x0b\f\r"
 #: `str.split` also splits at these; here they are part of a word.
 OTHER_BLANKS = re.compile("[" + "".join(chr(i) for i in range(0x3001) if chr(i).isspace() and chr(i) not in BLANKS) + "]")
@@ -123,7 +124,7 @@ class LineField:
     @classmethod
     def fit(cls, chains: list[np.ndarray], poor: np.ndarray) -> LineField:
         """Train on the line features of documents, of which `poor` says whether they are."""
-        cut = [(c[i : i + TRAIN_LINES], p) for c, p in zip(chains, poor, strict=True) for i in range(0, len(c), TRAIN_LINES)]
+        cut = [(c[i : i + CHAIN_LINES], p) for c, p in zip(chains, poor, strict=True) for i in range(0, len(c), CHAIN_LINES)]
         cut.sort(key=lambda c: -len(c[0]))
         x = np.concatenate([c for c, _ in cut])
         lengths = np.array([len(c) for c, _ in cut])
@@ -175,14 +176,14 @@ def chain_marginals(scores: np.ndarray, lengths: np.ndarray, moves: np.ndarray)
 
 
 def train_line_field(docs: DataFrame, labels: DataFrame, rows: int = TRAIN_ROWS) -> LineField | None:
-    """A field fitted on about `rows` of the documents that `labels` (`doc_id`, `quality`: 1 is good) covers.
+    """A field fitted on the first TRAIN_LINES lines of about `rows` of the documents that `labels` (`doc_id`, `quality`: 1 is good) covers.
 
     None if they are all of one kind; then nothing can be told apart.
     """
 
     def of_texts(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in parts:
-            found = [measure(t)[1:] for t in part["text"]]
+            found = [[x[:TRAIN_LINES] for x in measure(t)[1:]] for t in part["text"]]
             yield pd.DataFrame({
                 "good": part["label"], "words": [w.astype("<i4").tobytes() for w, _ in found], "shares": [s.astype("<f4").tobytes() for _, s in found],
             })

@@ -105,12 +105,12 @@ def fill_patterns(sizes: np.ndarray, patterns: np.ndarray, shares: np.ndarray) -
     return bins, [int(i) for a, b in zip(next_item, end, strict=True) for i in order[a:b]]
 
 
-def tokenize(docs: DataFrame, path: str, end_id: int, keep_space: bool) -> DataFrame:
+def tokenize(docs: DataFrame, path: str, end_id: int) -> DataFrame:
     """`doc_id`, `n_tokens` and `ids` (little-endian, 32 bits, `end_id` last); a null text has only the end."""
     end = np.array([end_id], "<u4").tobytes()
 
     def encode(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = library_encoder(path, keep_space)
+        encoder = library_encoder(path)
         for part in parts:
             for i in range(0, len(part), 256):
                 some = part.iloc[i : i + 256]
@@ -120,7 +120,7 @@ def tokenize(docs: DataFrame, path: str, end_id: int, keep_space: bool) -> DataF
     return docs.select("doc_id", "text").mapInPandas(encode, "doc_id long, n_tokens long, ids binary")
 
 
-def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, length: int = 2048, keep_space: bool = False) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, length: int = 2048) -> DataFrame:
     """One row per piece: its document, place, `ids` (little-endian, 32 bits) and checksum.
 
     Columns: `doc_id`, `start` (the document's ids before it), `length`, `ids`,
@@ -132,7 +132,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, length: in
     spark = docs.sparkSession
     # Tokens are needed twice: counted for the linear program, then packed.
     stored = f"{shared_dir(spark)}/tillroll/tokens_{uuid.uuid4().hex}"
-    tokenize(docs, tokenizer_path, end_id, keep_space).withColumn("doc_id", F.col("doc_id")).write.option(
+    tokenize(docs, tokenizer_path, end_id).withColumn("doc_id", F.col("doc_id")).write.option(
         "compression", "zstd"
     ).parquet(stored)
     tokens = spark.read.parquet(stored)

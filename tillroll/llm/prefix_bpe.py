@@ -17,7 +17,7 @@ from functools import lru_cache
 
 import regex
 
-from tillroll.llm.word_cache import SPACE, SPACED_WORDS, WordCache
+from tillroll.llm.word_cache import SPACE, WordCache
 
 #: Split pattern of the vocabularies in use; white space is spelled out.
 PATTERN = (
@@ -168,4 +168,4 @@ def file_encoder(path: str) -> tuple[PrefixBpe, WordCache]:
             words[word] = array("I", row.ids() if token is None else [token]).tobytes()
         return (b"".join(map(words.__getitem__, found)) for found in split)
 
-    return bpe, WordCache(SPACED_WORDS, encode)
+    return bpe, WordCache(encode)

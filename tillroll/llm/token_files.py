@@ -78,7 +78,7 @@ def unpack_words(words: np.ndarray) -> np.ndarray:
     return out
 
 
-def write_token_files(docs: DataFrame, tokenizer_path: str, end_id: int, folder: str, keep_space: bool = True) -> None:
+def write_token_files(docs: DataFrame, tokenizer_path: str, end_id: int, folder: str) -> None:
     """Write the ids of all documents, each ended by `end_id`, in ascending `doc_id` order (nulls first).
 
     Null texts count as empty. Rows with equal ids follow each other in an order that their texts fix.
@@ -86,7 +86,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, end_id: int, folder:
     end = np.array([end_id], "<u4").tobytes()
 
     def encode(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, part_no = library_encoder(tokenizer_path, keep_space), TaskContext.get().partitionId()
+        encoder, part_no = library_encoder(tokenizer_path), TaskContext.get().partitionId()
         before, block_no, doc_ids, ids, size = 0, 0, [], [], 0
 
         def block() -> pd.DataFrame:
