@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import tempfile
 
-from tillroll.plans import customers, reports, upserts
+from tillroll import jobs
+from tillroll.plans import customers, reports, trends, upserts
 from tillroll.plans.sql import text
+from tillroll.session import job_dir
 from tillroll.sources import snapshots
 from tillroll.sources.tables import read_line_feed, read_retail_lines
 from tests.helpers import assert_same_rows, duck_rows, spark_rows
@@ -51,3 +53,19 @@ def test_upserts_equal_a_full_recompute_and_are_idempotent(spark, sf0001):
         expected = duck_rows(sf0001, text(name))
         assert_same_rows(first, expected)
         assert_same_rows(again, expected)
+
+
+def test_all_sources_are_published_together_and_a_failed_run_stays_invisible(spark, sf0001):
+    first = sorted(map(tuple, jobs.refresh_from_all_sources(spark, sf0001).collect()))
+    folder = job_dir(spark, "refresh_from_all_sources", sf0001)
+    lines = snapshots.newest_table(spark, folder, "lines")
+    sources = [jobs.load_monthly_exports(spark, sf0001), jobs.ingest_line_feed(spark, sf0001), read_retail_lines(spark, sf0001)]
+    columns = lines.columns
+    assert lines.count() == sum(s.count() for s in sources)
+    for source in sources:
+        assert source.select(*columns).exceptAll(lines).count() == 0
+    assert first == sorted(map(tuple, trends.monthly_revenue_growth(lines).collect())) and len(first) > 30
+    # A run that dies after its first tables, and then a complete one.
+    spark.range(1).write.parquet(f"{snapshots.new_version(folder)}/monthly_revenue_growth")
+    assert snapshots.newest_table(spark, folder, "lines").count() == lines.count()
+    assert sorted(map(tuple, jobs.refresh_from_all_sources(spark, sf0001).collect())) == first

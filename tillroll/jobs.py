@@ -13,11 +13,12 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.plans import (
-    approx, baskets, cohorts, customers, forecasts, markets, products, quality, reports, returns, subtotals, traffic, trends, upserts,
+    approx, baskets, cohorts, combined, customers, forecasts, markets, products, quality, reports, returns, subtotals, traffic,
+    trends, upserts,
 )
 from tillroll.session import job_dir
 from tillroll.sources import exports, extracts, report_files
-from tillroll.sources.snapshots import commit, new_version
+from tillroll.sources.snapshots import commit, new_version, newest_table
 from tillroll.sources.tables import read_extract_rows, read_line_feed, read_retail_lines, table_path
 from tillroll.streaming import exports as stream_exports
 from tillroll.streaming import feed
@@ -434,6 +435,16 @@ def retail_report_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.refresh_reports(_lines(spark, tables_dir), job_dir(spark, "retail_report_refresh", tables_dir))
 
 
+def refresh_from_all_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load exports and feed, publish one table of all lines with the sixteen reports, and read the newest monthly report."""
+    lines = combined.combined_lines(
+        _lines(spark, tables_dir), load_monthly_exports(spark, tables_dir), ingest_line_feed(spark, tables_dir)
+    )
+    folder = job_dir(spark, "refresh_from_all_sources", tables_dir)
+    combined.publish_all(lines, folder)
+    return newest_table(spark, folder, "monthly_revenue_growth")
+
+
 def export_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly revenue per country as CSV with one folder per country, read back from the files."""
     report = trends.country_monthly_revenue(_lines(spark, tables_dir))
