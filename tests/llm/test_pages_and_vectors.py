@@ -139,3 +139,12 @@ def test_extraction_of_odd_tables(spark):
     assert extract_main_text(pages.limit(0), html_col="text").count() == 0
     long = "word, " * 300_000
     assert main_text(f"<div><p>{long}</p></div>") == " ".join(long.split())
+
+
+def test_null_ids_link_but_name_no_component(spark):
+    east, near, north, west = [1.0, 0.0], [1.0, 0.1], [0.0, 1.0], [-1.0, 0.0]
+    rows = [(None, east), (7, near), (5, near), (None, north), (None, north), (3, west), (None, None)]
+    table = spark.createDataFrame([(*r, 1) for r in rows], "vec_id long, embedding array<double>, component_id int")
+    found = sorted(map(tuple, similar_vectors(table).collect()), key=repr)
+    expected = [(None, 2, 5), (7, 2, 5), (5, 2, 5), (None, 1, None), (None, 1, None), (3, 0, 3), (None, 0, None)]
+    assert found == sorted(expected, key=repr)

@@ -152,7 +152,7 @@ def similar_vectors(vectors: DataFrame, least_cosine: float = 0.95, id_col: str
         .select("v", "copies", "first", F.coalesce("first", F.xxhash64("v")).alias("node"))
         .checkpoint()
     )
-    total, dims = copies.agg(F.count("v"), F.coalesce(F.max(F.size("v")), F.lit(1))).first()
+    total, dims, nameless = copies.agg(F.count("v"), F.coalesce(F.max(F.size("v")), F.lit(1)), F.count_if(F.isnull("first"))).first()
     if not total:
         return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
     sample = copies.orderBy(F.xxhash64("v"), "node").limit(TRAIN_SAMPLE).select("v").toPandas()["v"]
@@ -206,8 +206,11 @@ def similar_vectors(vectors: DataFrame, least_cosine: float = 0.95, id_col: str
     links = compared.groupBy("node").agg(F.sum("links").alias("links"))
     found = connected_components(compared.select(F.col("node").alias("a"), F.col("least").alias("b")))
     named = copies.join(links, "node", "left").join(found, "node", "left").select(
-        "v", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n"), F.coalesce("component", "first").alias("c")
+        "v", "first", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n"), F.coalesce("component", "node").alias("c")
     )
+    if nameless:  # then a component's smallest node need not be an id
+        ids = named.groupBy("c").agg(F.min("first").alias("id"))
+        named = named.join(ids, "c").select("v", "first", "n", F.col("id").alias("c"))
     return (
         rows.withColumn("v", F.when(usable, F.col("v"))).join(named, "v", "left")
         .select("vec_id", F.coalesce("n", F.lit(0)).cast("long").alias("n_links"), F.coalesce("c", "vec_id").alias("component_id"))
