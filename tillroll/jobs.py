@@ -13,15 +13,15 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.plans import (
-    approx, baskets, cohorts, combined, customers, forecasts, markets, products, quality, reports, returns, subtotals, traffic,
-    trends, upserts,
+    approx, baskets, cohorts, combined, customers, forecasts, markets, products, quality, recommendations, reports, returns, styles,
+    subtotals, traffic, trends, upserts, withdrawals,
 )
 from tillroll.session import job_dir
-from tillroll.sources import exports, extracts, report_files
+from tillroll.sources import exports, extracts, line_table, report_files
 from tillroll.sources.snapshots import commit, new_version, newest_table
 from tillroll.sources.tables import read_extract_rows, read_line_feed, read_retail_lines, table_path
 from tillroll.streaming import exports as stream_exports
-from tillroll.streaming import feed
+from tillroll.streaming import feed, silence
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -288,6 +288,10 @@ def product_name_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return products.product_name_history(_lines(spark, tables_dir))
 
 
+def customer_buying_styles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return styles.customer_buying_styles(_lines(spark, tables_dir))
+
+
 # Orders and traffic
 
 
@@ -340,6 +344,15 @@ def repurchase_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     return forecasts.repurchase_score(lines)
 
 
+def recommend_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish recommendations as of the latest date; return those of 90 days before and which of them were bought since."""
+    lines = _lines(spark, tables_dir)
+    last = forecasts.latest_date(lines)
+    if last is not None:
+        _publish(recommendations.recommend(lines, last), job_dir(spark, "recommend_products", tables_dir), "recommendations")
+    return recommendations.recommend_products(lines)
+
+
 # Quality
 
 
@@ -420,6 +433,16 @@ def merge_lines_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.merge_lines_history(_lines(spark, tables_dir), loaded, job_dir(spark, "merge_lines_history", tables_dir))
 
 
+def withdraw_export_file(spark: SparkSession, tables_dir: str, source_file: str = "export_2012-03_s000.csv") -> DataFrame:
+    """Load history and exports into one line table, take one export file out again, and return monthly revenue before and after."""
+    base = job_dir(spark, "withdraw_export_file", tables_dir)
+    line_table.start_line_table(_lines(spark, tables_dir), base)
+    line_table.add_export_files(read_extract_rows(spark, tables_dir), base)
+    before = line_table.read_line_table(spark, base)
+    line_table.withdraw_export_file(spark, base, source_file)
+    return withdrawals.revenue_without_file(before, source_file)
+
+
 def load_exports_as_files_arrive(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the export files through validation into the line table; return what is loaded so far."""
     out = job_dir(spark, "load_exports_as_files_arrive", tables_dir)
@@ -536,3 +559,11 @@ def stream_customer_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = job_dir(spark, "stream_customer_sessions", tables_dir)
     feed.customer_slots_stream(spark, _ingest(spark, tables_dir), out)
     return feed.customer_sessions_result(spark, out)
+
+
+def stream_quiet_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Follow the feed after history and exports, and return every silence of 30 days with the purchase that ended it."""
+    out = job_dir(spark, "stream_quiet_customers", tables_dir)
+    earlier = combined.combined_lines(_lines(spark, tables_dir), load_monthly_exports(spark, tables_dir))
+    silence.quiet_customers_stream(spark, earlier, _ingest(spark, tables_dir), out)
+    return silence.quiet_customers_result(spark, out)
