@@ -146,6 +146,21 @@ def test_repeated_passages_equal_brute_force(spark, monkeypatch, many):
     assert found == without_repeats(rows, 64)
 
 
+def test_a_passage_in_very_many_surroundings():
+    """More text than two million bytes can share a key."""
+    passage = random_text(90, "abcdefgh").encode()
+    texts = [random_text(25, "abcdefgh").encode() + passage + random_text(25, "abcdefgh").encode() for _ in range(15_500)]
+    texts[-1] = texts[7]
+    row, first, windows = repeated_passages.later_windows(texts, np.arange(len(texts)) << 40, 100)
+    assert (row[-1], first[-1], windows[-1]) == (15_499, 0, 41)
+    seen, late = set(), 0
+    for text in texts:
+        found = {text[i : i + 100] for i in range(41)}
+        late += len(found & seen)
+        seen |= found
+    assert windows.sum() == late
+
+
 def test_passages_of_odd_rows(spark):
     text = random_text(150)
     rows = [(5, text), (5, text), (None, text), (3, None), (None, None), (None, "x" + text)]
