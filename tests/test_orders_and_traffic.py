@@ -103,6 +103,11 @@ def test_each_subtotal_equals_its_own_lines(spark):
     assert sum(r["time_level"] == "all" for r in found) == len(groups)
 
 
+def test_subtotals_do_not_copy_every_line_for_each_level(spark):
+    plan = revenue_subtotals(lines_df(spark, [line()]))._jdf.queryExecution().executedPlan().toString()
+    assert "Window" in plan and "Expand" not in plan
+
+
 def test_shoppers_are_counted_at_every_instant(spark):
     lines = [line(customer_id=f"c{rng.randrange(6)}", ts=dt.datetime(2010, 3, 1, 21, 30) + dt.timedelta(minutes=rng.randrange(400))) for _ in range(60)]
     # One customer shops through a whole day without a break.
