@@ -3,13 +3,21 @@
 from __future__ import annotations
 
 from tests.lines import line, lines_df
+from tillroll.plans import common
 from tillroll.plans.cohorts import cohort_activity
+from tillroll.plans.quality import data_quality_summary
 
 
 def plan_of(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_more_lines_are_compared_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(common, "LINES_PER_TASK", 10)
+    lines = lines_df(spark, [line(quantity=i // 2) for i in range(360)])
+    assert ", 37), REPARTITION_BY_NUM" in plan_of(data_quality_summary(lines))
+
+
 def test_lines_are_not_sorted_to_find_their_cohort(spark):
     plan = plan_of(cohort_activity(lines_df(spark, [line(), line(customer_id="c2")])))
     assert "ShuffledHashJoin" in plan and "Sort " not in plan

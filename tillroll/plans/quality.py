@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions import is_cancellation, is_valid_sale
+from tillroll.plans.common import tasks_for
 from tillroll.schema import LINE_COLUMNS
 
 
@@ -23,10 +24,10 @@ def classify_lines(tx: DataFrame) -> DataFrame:
 def _copies(tx: DataFrame) -> DataFrame:
     """One row per distinct line (NULL equal to NULL) with its number of copies.
 
-    Partial aggregation on each map task collapses a heavily repeated line
-    before the shuffle.
+    Nearly all lines differ, so a task's memory grows with its lines: more lines
+    make more tasks. Copies of one line take the memory of one.
     """
-    return tx.groupBy(*LINE_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    return tx.repartition(tasks_for(tx), *LINE_COLUMNS).groupBy(*LINE_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
 
 
 def repeated_line_report(tx: DataFrame) -> DataFrame:
