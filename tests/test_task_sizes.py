@@ -5,7 +5,7 @@ from __future__ import annotations
 from tests.lines import line, lines_df
 from tillroll.plans import common
 from tillroll.plans.cohorts import cohort_activity
-from tillroll.plans.quality import data_quality_summary
+from tillroll.plans.quality import data_quality_summary, repeated_line_report
 
 
 def plan_of(df) -> str:
@@ -15,7 +15,9 @@ def plan_of(df) -> str:
 def test_more_lines_are_compared_in_more_tasks(spark, monkeypatch):
     monkeypatch.setattr(common, "LINES_PER_TASK", 10)
     lines = lines_df(spark, [line(quantity=i // 2) for i in range(360)])
-    assert ", 37), REPARTITION_BY_NUM" in plan_of(data_quality_summary(lines))
+    assert repeated_line_report(lines.drop("invoice").selectExpr("'I1' AS invoice", "*")).count() == 180
+    for query in (repeated_line_report, data_quality_summary):
+        assert ", 37), REPARTITION_BY_NUM" in plan_of(query(lines))
 
 
 def test_lines_are_not_sorted_to_find_their_cohort(spark):
