@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import tempfile
+
 from tests.lines import line, lines_df
 from tillroll.plans import common
 from tillroll.plans.cohorts import cohort_activity
 from tillroll.plans.quality import data_quality_summary, repeated_line_report
+from tillroll.schema import FEED_SCHEMA
+from tillroll.streaming import feed
+from tillroll.streaming.stores import write_batch
 
 
 def plan_of(df) -> str:
@@ -23,3 +29,17 @@ def test_more_lines_are_compared_in_more_tasks(spark, monkeypatch):
 def test_lines_are_not_sorted_to_find_their_cohort(spark):
     plan = plan_of(cohort_activity(lines_df(spark, [line(), line(customer_id="c2")])))
     assert "ShuffledHashJoin" in plan and "Sort " not in plan
+
+
+def test_repeated_events_are_not_sent_to_every_task(spark):
+    out, now = tempfile.mkdtemp(prefix="run-", dir="/tmp"), dt.datetime(2011, 1, 1)
+    write_batch(spark.createDataFrame([(1, now, *line())], FEED_SCHEMA), 0, f"{out}/lines")
+    write_batch(spark.createDataFrame([(1, 2, now, now, *line())], feed.DELIVERIES_SCHEMA), 0, f"{out}/repeated_deliveries")
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "10MB")
+    try:
+        late = feed.late_events(spark, out)
+        assert late.count() == 1 and "Broadcast" not in plan_of(late)
+    finally:
+        spark.conf.set(threshold, before)
