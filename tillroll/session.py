@@ -68,7 +68,7 @@ def shared_dir(spark: SparkSession) -> str:
 # Version of the stored state layout. A stream checkpoint only restarts the
 # same stateful plan, so any change to a job's stateful operators or written
 # tables bumps this and the job starts over in a new folder.
-STATE_LAYOUT = 4
+STATE_LAYOUT = 5
 
 
 def job_dir(spark: SparkSession, job: str, source: str) -> str:

@@ -1,39 +1,33 @@
 """Alerts for customers who have bought nothing for some time, kept right while sales arrive in any order.
 
-State holds, per customer, the spells in which purchases follow each other closely. A silence lies
-after each spell. So state grows with a customer's silences, not with its purchases, and a sale that
-arrives late only widens, joins or adds spells.
+Stored per customer are the spells in which purchases follow each other closely. A silence lies
+after each spell. So what is stored grows with a customer's silences, not with its purchases, and a
+sale that arrives late only widens, joins or adds spells.
 
-Time is the latest invoice time seen so far. It moves the watermark, and timers
-fire the alerts of customers for whom no sale arrives. The sales themselves
-carry no watermark time, so none is dropped for being late.
+Each micro-batch of sales turns the newest version of the spells into the next one. The silences of
+both versions are compared, and what differs is written as changes of alerts. Time is the latest
+invoice time seen so far, so customers for whom no sale arrives get their alerts too.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tillroll.functions import as_instant, as_wall_clock, date_of, is_valid_sale
+from tillroll.functions import date_of
 from tillroll.plans.common import valid_sales
 from tillroll.schema import FEED_SCHEMA
 from tillroll.streaming.stores import read_latest, run_available, stream_batches, write_batch
 
 QUIET_DAYS = 30
-_DAY_US = 86_400_000_000
 _SPELLS = T.StructType([
     T.StructField("customer_id", T.StringType()),
     T.StructField("first", T.TimestampNTZType()),
     T.StructField("last", T.TimestampNTZType()),
+    T.StructField("next", T.TimestampNTZType()),
     T.StructField("latest_line", T.TimestampNTZType()),
 ])
-_CHANGES = "customer_id string, last_us long, next_us long, change string"
 _ALERTS = T.StructType([
     T.StructField("customer_id", T.StringType()),
     T.StructField("last_purchase", T.TimestampNTZType()),
@@ -43,70 +37,50 @@ _ALERTS = T.StructType([
 ])
 
 
-def buying_spells(tx: DataFrame, quiet_days: int = QUIET_DAYS) -> DataFrame:
-    """Per customer, first and last purchase of each spell without a gap of `quiet_days`, and one row with the latest line of all."""
+def _later(c: str, days: int):
+    return F.timestamp_add("DAY", F.lit(days), F.col(c))
+
+
+def buying_spells(tx: DataFrame, known: DataFrame, quiet_days: int = QUIET_DAYS) -> DataFrame:
+    """The `known` spells after the lines `tx`: per customer, first and last purchase of each spell without a gap of
+    `quiet_days` and the purchase that follows it, and one row with the latest line of all."""
+    # One row per customer and day with a purchase, however many lines it has.
     days = valid_sales(tx).groupBy("customer_id", date_of().alias("day")).agg(
         F.min("invoice_timestamp").alias("first"), F.max("invoice_timestamp").alias("last")
     )
-    # One row per customer and day with a purchase, however many lines it has.
-    by_day = Window.partitionBy("customer_id").orderBy("day")
-    gap = F.timestamp_diff("MICROSECOND", F.lag("last").over(by_day), F.col("first"))
+    by_time = Window.partitionBy("customer_id").orderBy("first")
+    so_far = by_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    last_before = F.max("last").over(by_time.rowsBetween(Window.unboundedPreceding, -1))
     spells = (
-        days.withColumn("starts", F.coalesce(gap >= quiet_days * _DAY_US, F.lit(False)).cast("int"))
-        .withColumn("spell", F.sum("starts").over(by_day))
+        known.where("customer_id is not null").select("customer_id", "first", "last")
+        .unionByName(days.drop("day"))
+        .withColumn("last_before", last_before)
+        .withColumn("starts", F.coalesce(F.col("first") >= _later("last_before", quiet_days), F.lit(False)).cast("int"))
+        .withColumn("spell", F.sum("starts").over(so_far))
         .groupBy("customer_id", "spell")
         .agg(F.min("first").alias("first"), F.max("last").alias("last"))
+        .select("customer_id", "first", "last", F.lead("first").over(by_time).alias("next"))
     )
-    nothing = F.lit(None).cast("timestamp_ntz")
-    latest = tx.agg(F.max("invoice_timestamp").alias("latest_line")).select(F.lit(None).cast("string").alias("customer_id"), nothing.alias("first"), nothing.alias("last"), "latest_line")
-    return spells.select("customer_id", "first", "last", nothing.alias("latest_line")).unionByName(latest)
-
-
-def _joined(firsts: np.ndarray, lasts: np.ndarray, gap: int) -> tuple[np.ndarray, np.ndarray]:
-    """Spells in order of time, with those less than `gap` apart made one."""
-    order = np.argsort(firsts, kind="stable")
-    firsts, lasts = firsts[order], np.maximum.accumulate(lasts[order])
-    starts = np.flatnonzero(np.r_[True, firsts[1:] - lasts[:-1] >= gap])
-    return firsts[starts], lasts[np.r_[starts[1:] - 1, len(lasts) - 1]]
-
+    latest = known.select("latest_line").unionByName(tx.select(F.col("invoice_timestamp").alias("latest_line"))).agg(F.max("latest_line").alias("latest_line"))
+    return spells.unionByName(latest, allowMissingColumns=True)
 
-def _alert_ms(lasts: np.ndarray, gap: int) -> np.ndarray:
-    return -(-(lasts + gap) // 1000)
 
+def _silences(spells: DataFrame, quiet_days: int) -> DataFrame:
+    """Last purchase before each silence that is long enough by the latest line, and the purchase that ended it."""
+    latest = spells.agg(F.max("latest_line").alias("now"))
+    long_enough = spells.where("customer_id is not null").join(F.broadcast(latest), _later("last", quiet_days) <= F.col("now"))
+    return long_enough.select("customer_id", F.col("last").alias("last_purchase"), F.col("next").alias("next_purchase"))
 
-def _silences(firsts: np.ndarray, lasts: np.ndarray, gap: int, now_ms: int) -> dict[int, int | None]:
-    """Last purchase before each silence that is long enough by now, and the purchase that ended it."""
-    ends = [*firsts[1:].tolist(), None]
-    return {last: end for last, end, at in zip(lasts.tolist(), ends, _alert_ms(lasts, gap), strict=True) if at <= now_ms}
 
-
-def _tracker(quiet_days: int):
-    gap = quiet_days * _DAY_US
-
-    def track(key: tuple, sales: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        empty = np.array([], np.int64)
-        firsts, lasts, told_ms = state.get if state.exists else (empty, empty, -1)
-        firsts, lasts = np.asarray(firsts, np.int64), np.asarray(lasts, np.int64)
-        told = _silences(firsts, lasts, gap, told_ms) if state.exists else {}
-        for part in sales:
-            firsts, lasts = _joined(np.r_[firsts, part["first_us"]], np.r_[lasts, part["last_us"]], gap)
-        now_ms = state.getCurrentWatermarkMs()
-        due = _silences(firsts, lasts, gap, now_ms)
-        state.update((firsts.tolist(), lasts.tolist(), now_ms))
-        waiting = _alert_ms(lasts, gap)
-        if waiting[-1] > now_ms:
-            state.setTimeoutTimestamp(int(waiting[waiting > now_ms][0]) - 1)  # fires once the watermark is beyond
-        changes = [(last, end, "quiet" if last not in told else "returned") for last, end in due.items() if last not in told or told[last] != end]
-        changes += [(last, None, "withdrawn") for last in told.keys() - due.keys()]
-        if changes:
-            found = pd.DataFrame(changes, columns=["last_us", "next_us", "change"]).astype({"last_us": "int64", "next_us": "Int64"})
-            yield found.assign(customer_id=key[0])[["customer_id", "last_us", "next_us", "change"]]
-
-    return track
-
-
-def _micros(c: str) -> Column:
-    return F.unix_micros(as_instant(c))
+def _alert_changes(before: DataFrame, after: DataFrame, quiet_days: int) -> DataFrame:
+    told = _silences(before, quiet_days).select("customer_id", "last_purchase", F.struct("next_purchase").alias("told"))
+    due = _silences(after, quiet_days).select("customer_id", "last_purchase", F.struct("next_purchase").alias("due"))
+    change = F.when(F.col("due").isNull(), "withdrawn").when(F.col("told").isNull(), "quiet").otherwise("returned")
+    return (
+        told.join(due, ["customer_id", "last_purchase"], "full")
+        .where(~F.col("told").eqNullSafe(F.col("due")))
+        .select("customer_id", "last_purchase", _later("last_purchase", quiet_days).alias("alert_time"), "due.next_purchase", change.alias("change"))
+    )
 
 
 def quiet_customers_stream(spark: SparkSession, earlier: DataFrame, ingest_out: str, out: str, quiet_days: int = QUIET_DAYS) -> None:
@@ -115,33 +89,17 @@ def quiet_customers_stream(spark: SparkSession, earlier: DataFrame, ingest_out:
     A change is `quiet` (a new alert), `returned` (the customer's next purchase became known) or
     `withdrawn` (a sale that arrived late broke the silence).
     """
-    write_batch(buying_spells(earlier, quiet_days), 0, f"{out}/earlier")
-    known = stream_batches(spark, f"{out}/earlier", _SPELLS)
-    fed = stream_batches(spark, f"{ingest_out}/lines", FEED_SCHEMA).select(
-        F.when(is_valid_sale(), F.col("customer_id")).alias("customer_id"),
-        F.col("invoice_timestamp").alias("first"), F.col("invoice_timestamp").alias("last"), F.col("invoice_timestamp").alias("latest_line"),
-    )
-    # Each row becomes one that only tells the time and one that only tells of purchases.
-    clock = F.struct(as_instant("latest_line").alias("clock"), F.lit(None).cast("string").alias("customer_id"), F.lit(None).cast("long").alias("first_us"), F.lit(None).cast("long").alias("last_us"))
-    sale = F.struct(F.lit(None).cast("timestamp").alias("clock"), "customer_id", _micros("first").alias("first_us"), _micros("last").alias("last_us"))
-    changes = (
-        known.unionByName(fed)
-        .select(F.inline(F.filter(F.array(clock, sale), lambda r: r["clock"].isNotNull() | r["customer_id"].isNotNull())))
-        .withWatermark("clock", "0 seconds")
-        # This condition must name the clock alone: any other would run before the watermark, which then sees no time.
-        .where(F.col("clock").isNull())
-        .groupBy("customer_id")
-        .applyInPandasWithState(
-            _tracker(quiet_days), _CHANGES, "firsts array<long>, lasts array<long>, told_ms long", "update", GroupStateTimeout.EventTimeTimeout
-        )
-    )
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        last, end = (as_wall_clock(F.timestamp_micros(c)) for c in ("last_us", "next_us"))
-        alert_time = as_wall_clock(F.timestamp_micros(F.col("last_us") + quiet_days * _DAY_US))
-        write_batch(batch.select("customer_id", last.alias("last_purchase"), alert_time.alias("alert_time"), end.alias("next_purchase"), "change"), batch_id, f"{out}/alerts")
+    def advance(lines: DataFrame, known: DataFrame, version: int) -> None:
+        write_batch(buying_spells(lines, known, quiet_days), version, f"{out}/spells")
+        write_batch(_alert_changes(known, _stored(lines.sparkSession, version), quiet_days), version, f"{out}/alerts")
+
+    def _stored(session: SparkSession, version: int) -> DataFrame:
+        return session.read.schema(_SPELLS).parquet(f"{out}/spells/batch_id={version}")
 
-    run_available(changes, f"{out}/checkpoint/quiet_customers", "update", sink)
+    advance(earlier, spark.createDataFrame([], _SPELLS), 0)
+    fed = stream_batches(spark, f"{ingest_out}/lines", FEED_SCHEMA)
+    run_available(fed, f"{out}/checkpoint/quiet_customers", "append", lambda b, i: advance(b, _stored(b.sparkSession, i), i + 1))
 
 
 def quiet_customers_result(spark: SparkSession, out: str) -> DataFrame:
