@@ -6,7 +6,7 @@ import datetime as dt
 import tempfile
 
 from tests.lines import line, lines_df
-from tillroll.plans import common
+from tillroll.plans import common, quality
 from tillroll.plans.cohorts import cohort_activity
 from tillroll.plans.quality import data_quality_summary, repeated_line_report
 from tillroll.schema import FEED_SCHEMA
@@ -26,6 +26,15 @@ def test_more_lines_are_compared_in_more_tasks(spark, monkeypatch):
         assert ", 37), REPARTITION_BY_NUM" in plan_of(query(lines))
 
 
+def test_lines_are_compared_without_sorting_them_for_the_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(common, "LINES_PER_TASK", 1)
+    lines = lines_df(spark, [line(quantity=i // 2) for i in range(600)]).selectExpr("* EXCEPT (invoice)", "'I1' AS invoice")
+    report = repeated_line_report(lines)
+    assert ", 200), REPARTITION_BY_NUM" in plan_of(report) and report.count() == 300
+    monkeypatch.setattr(quality, "UNSORTED_TASKS", 20)
+    assert ", 30), REPARTITION_BY_NUM" in plan_of(repeated_line_report(lines))
+
+
 def test_lines_are_not_sorted_to_find_their_cohort(spark):
     plan = plan_of(cohort_activity(lines_df(spark, [line(), line(customer_id="c2")])))
     assert "ShuffledHashJoin" in plan and "Sort " not in plan

@@ -9,6 +9,10 @@ from tillroll.functions import is_cancellation, is_valid_sale
 from tillroll.plans.common import tasks_for
 from tillroll.schema import LINE_COLUMNS
 
+#: For up to so many tasks, Spark writes shuffled rows straight to files (`spark.shuffle.sort.bypassMergeThreshold`).
+#: For more it first holds and sorts all rows that a task read, and a compressed file holds millions in a few MB.
+UNSORTED_TASKS = 200
+
 
 def classify_lines(tx: DataFrame) -> DataFrame:
     """Every line unchanged, plus cancellation, return, guest and valid-sale flags."""
@@ -25,9 +29,13 @@ def _copies(tx: DataFrame) -> DataFrame:
     """One row per distinct line (NULL equal to NULL) with its number of copies.
 
     Nearly all lines differ, so a task's memory grows with its lines: more lines
-    make more tasks. Copies of one line take the memory of one.
+    make more tasks. Copies of one line take the memory of one. From UNSORTED_TASKS
+    on, tasks take up to twenty times the lines before their number grows again, as
+    more of them would cost the tasks that write the shuffle more memory than they save.
     """
-    return tx.repartition(tasks_for(tx), *LINE_COLUMNS).groupBy(*LINE_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    tasks = tasks_for(tx)
+    tasks = min(tasks, max(UNSORTED_TASKS, tasks // 20))
+    return tx.repartition(tasks, *LINE_COLUMNS).groupBy(*LINE_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
 
 
 def repeated_line_report(tx: DataFrame) -> DataFrame:
