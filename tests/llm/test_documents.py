@@ -221,3 +221,10 @@ def test_words_of_long_and_odd_texts_encode_as_in_their_text(monkeypatch):
         library.encode_special_tokens = True
         for text, ids in zip(texts, word_cache.library_encoder(tokenizer_path(name)).ids(texts), strict=True):
             assert np.frombuffer(ids, "<u4").tolist() == library.encode(text or "", add_special_tokens=False).ids
+
+
+def test_texts_of_some_megabytes_look_up_their_words_once(monkeypatch):
+    cache, seen, spaced_words = word_cache.WordCache(lambda words: (b"\1\0\0\0" for _ in words)), [], word_cache.spaced_words
+    monkeypatch.setattr(word_cache, "spaced_words", lambda texts: seen.append(len(texts)) or spaced_words(texts))
+    assert [len(ids) for ids in cache.ids(["word " * 20_000] * 30)] == [80_004] * 30
+    assert seen == [30]

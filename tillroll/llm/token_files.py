@@ -31,19 +31,24 @@ def pack_words(values: np.ndarray) -> np.ndarray:
     """Simple-8b words (uint64) of unsigned 64-bit values."""
     values = np.asarray(values, np.uint64)
     n = len(values)
-    selector = np.zeros(n, np.int64)
+    need = np.ones(n, np.uint8)  # the first selector whose ids are wide enough for each value
+    for bits in BITS[1:]:
+        need += values >= np.uint64(1 << int(bits))
+    selector = np.zeros(n, np.uint8)
+    widest, size = need, 1  # of `size` values from each place on
     for s in range(len(IDS) - 1, 0, -1):  # a selector with more ids replaces one with fewer
-        wide = np.zeros(n + 1, np.int32)
-        np.cumsum(values >> np.uint64(BITS[s]) > 0, out=wide[1:])
-        starts = np.flatnonzero(wide[IDS[s] :] == wide[: max(0, n + 1 - IDS[s])])
-        if not len(starts) and s < len(IDS) - 1:
+        while size < IDS[s] and len(widest):
+            widest = np.maximum(widest[:-1], need[size:])
+            size += 1
+        fits = widest <= s
+        if not fits.any():
             break  # then the following ones fit nowhere either
-        selector[starts] = s
-    follows = (np.arange(n) + np.where(selector, IDS[selector], 1)).tolist()
+        np.putmask(selector[: len(fits)], fits, s)
+    steps = np.where(selector, IDS[selector], 1).astype(np.uint8).tobytes()
     at, i = [], 0
     while i < n:
         at.append(i)
-        i = follows[i]
+        i += steps[i]
     at = np.array(at, np.int64)
     kind = selector[at]
     sizes = np.where(kind, 1, 2)

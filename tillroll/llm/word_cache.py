@@ -25,7 +25,7 @@ KINDS = np.zeros(256, np.uint8)
 KINDS[list(b"\t\n\x0b\f\r ")], KINDS[list(b".,;:!?")] = BLANK, STOP
 KINDS[[*range(65, 91), *range(97, 123)]] = LETTER
 CACHED_WORDS = 1_000_000  # per worker; then the cache starts anew
-BATCH_CHARS = 1 << 19
+BATCH_CHARS = 1 << 22  # texts encoded together look up each of their words once; takes some 100 MB
 
 
 def spaced_words(texts: list[str]) -> tuple[pa.Array, np.ndarray]:
